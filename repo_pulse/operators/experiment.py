@@ -14,7 +14,7 @@ sum of squared deviations is exact before its final conversion to double.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repo_pulse.functions import ttest
@@ -109,11 +109,11 @@ def arm_statistics(sample: DataFrame, group_cols: list[str] | tuple = ()) -> Dat
     if group_cols:
         cond = None
         for c in group_cols:
-            term = sample[c].eqNullSafe(medians[c])
+            term = F.col(f"_s.{c}").eqNullSafe(F.col(f"_m.{c}"))
             cond = term if cond is None else cond & term
-        split = sample.join(medians, cond).select(
-            *[medians[c] for c in group_cols], "body_length", "stars_gained", "weight",
-            "median_length")
+        split = sample.alias("_s").join(medians.alias("_m"), cond).select(
+            *[F.col(f"_m.{c}").alias(c) for c in group_cols],
+            "_s.body_length", "_s.stars_gained", "_s.weight", "_m.median_length")
     else:
         split = sample.withColumn(
             "median_length", medians.select("median_length").scalar())
@@ -124,7 +124,12 @@ def arm_statistics(sample: DataFrame, group_cols: list[str] | tuple = ()) -> Dat
         na.alias("na"), s1a.alias("s1a"), s2a.alias("s2a"),
         nb.alias("nb"), s1b.alias("s1b"), s2b.alias("s2b"))
     if group_cols:
-        stats = medians.join(arms, group_cols, "left")
+        cond = None
+        for c in group_cols:
+            term = F.col(f"_m.{c}").eqNullSafe(F.col(f"_a.{c}"))
+            cond = term if cond is None else cond & term
+        stats = medians.alias("_m").join(arms.alias("_a"), cond, "left").select(
+            "_m.*", *[F.col(f"_a.{c}") for c in arms.columns if c not in group_cols])
     else:
         stats = arms.select(
             "*", medians.select("median_length").scalar().alias("median_length"),
@@ -262,3 +267,47 @@ def gain_regression(sample: DataFrame) -> DataFrame:
         F.when(fit, (F.col("sy").cast("double") - slope * F.col("sx").cast("double"))
                / F.col("n")).alias("intercept"),
         F.when(fit & (cyy > 0), cxy * cxy / (cxx * cyy)).alias("r_squared"))
+
+
+def impact_sample_asof(releases: DataFrame, snapshots: DataFrame,
+                       horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Release impact with as-of look-ups: the last snapshot on or before each date.
+
+    Spark has no as-of join, so each repository's distinct snapshot days and the dates to
+    look up (release day and release day + ``horizon``) are put in one per-repository
+    sequence; ``last(..., ignorenulls)`` over it carries the latest snapshot forward. The
+    window holds one repository's days and probes, which is bounded by the calendar, not by
+    how often releases repeat: the look-ups run on distinct (repo_id, release_date) pairs and
+    the repeats are joined back afterwards.
+    """
+    rel = eligible_releases(releases)
+    probes = rel.select("repo_id", "release_date").distinct()
+    days = (snapshots.groupBy("repo_id", "snapshot_date").agg(F.max("stars").alias("stars"))
+            .select("repo_id", F.col("snapshot_date").alias("d"), F.lit(0).alias("kind"),
+                    F.struct("snapshot_date", "stars").alias("snap"),
+                    F.lit(None).cast("date").alias("release_date"),
+                    F.lit(None).cast("string").alias("role")))
+    none = F.lit(None).cast("struct<snapshot_date:date,stars:int>")
+    looks = (probes.select("repo_id", F.col("release_date").alias("d"), F.lit(1).alias("kind"),
+                           none.alias("snap"), "release_date", F.lit("before").alias("role"))
+             .unionByName(probes.select(
+                 "repo_id", F.date_add("release_date", horizon).alias("d"), F.lit(1).alias("kind"),
+                 none.alias("snap"), "release_date", F.lit("after").alias("role"))))
+    w = (Window.partitionBy("repo_id").orderBy("d", "kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (days.unionByName(looks)
+             .select("repo_id", "release_date", "role", "kind",
+                     F.last("snap", ignorenulls=True).over(w).alias("asof"))
+             .where(F.col("kind") == 1))
+    pairs = found.groupBy("repo_id", "release_date").agg(
+        F.max(F.when(F.col("role") == "before", F.col("asof"))).alias("b"),
+        F.max(F.when(F.col("role") == "after", F.col("asof"))).alias("a"))
+    pairs = pairs.where(F.col("b").isNotNull()
+                        & (F.col("a.snapshot_date") != F.col("b.snapshot_date")))
+    joined = rel.join(pairs, ["repo_id", "release_date"])
+    return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("w_release"))))
+            .select("repo_id", "release_date", "body_length",
+                    F.col("b.snapshot_date").alias("before_date"),
+                    F.col("a.snapshot_date").alias("after_date"),
+                    F.col("b.stars").alias("stars_before"), F.col("a.stars").alias("stars_after"),
+                    (F.col("a.stars") - F.col("b.stars")).alias("stars_gained")))
