@@ -112,3 +112,117 @@ def parse(env, release_page=30, contributor_page=50):
         return out
     out["contributors"] = rows
     return out
+
+
+def _low(v):
+    """Sort key placing None below every value."""
+    return (0,) if v is None else (1, v)
+
+
+def _key(*vals):
+    return tuple(_low(v) for v in vals)
+
+
+def merged_snapshots(stored, outcomes):
+    """(repo_id, date) -> counters after the upsert; stored rows are 6-tuples."""
+    best = {}
+    for r in stored:
+        k = (r[0], r[1])
+        cand = (_key(None, *r[2:6]), r[2:6])
+        if k not in best or cand[0] > best[k][0]:
+            best[k] = cand
+    for o in outcomes:
+        if o["counters"] is None:
+            continue
+        k = (o["repo_id"], o["collected_at"].date())
+        cand = (_key(o["collected_at"], *o["counters"]), o["counters"])
+        if k not in best or cand[0] > best[k][0]:
+            best[k] = cand
+    return {k: v[1] for k, v in best.items()}
+
+
+def merged_repositories(stored, outcomes):
+    out = {r[0]: r for r in stored}
+    first, last = {}, {}
+    for o in outcomes:
+        if o["repo"] is None:
+            continue
+        rid, name, full, desc, lang, created, coll = o["repo"]
+        f = (_key(coll, name, full, created), (name, full, created, coll))
+        if rid not in first or f[0] < first[rid][0]:
+            first[rid] = f
+        l_ = (_key(coll, desc, lang), (desc, lang))
+        if rid not in last or l_[0] > last[rid][0]:
+            last[rid] = l_
+    result = {}
+    for rid in set(out) | set(first):
+        if rid in out:
+            _, name, full, desc, lang, created, coll = out[rid]
+        else:
+            name, full, created, coll = first[rid][1]
+            desc = lang = None
+        if rid in last:
+            desc, lang = last[rid][1]
+        result[rid] = (rid, name, full, desc, lang, created, coll)
+    return result
+
+
+def merged_contributors(stored, outcomes):
+    """Named: key -> contributions; anonymous: list of (repo_id, date)."""
+    best, anonymous = {}, []
+    for r in stored:
+        rid, user, contrib, day = r
+        if user is None:
+            anonymous.append((rid, None, contrib, day))
+            continue
+        cand = (_key(None, None, contrib), contrib)
+        if (rid, user, day) not in best or cand[0] > best[(rid, user, day)][0]:
+            best[(rid, user, day)] = cand
+    for o in outcomes:
+        for (rid, pos, user, contrib, day, coll) in o["contributors"]:
+            if user is None:
+                anonymous.append((rid, None, contrib, day))
+                continue
+            cand = (_key(coll, pos, contrib), contrib)
+            if (rid, user, day) not in best or cand[0] > best[(rid, user, day)][0]:
+                best[(rid, user, day)] = cand
+    named = [(k[0], k[1], v[1], k[2]) for k, v in best.items()]
+    return named + anonymous
+
+
+def new_releases(stored, outcomes):
+    keys = {(r[0], r[1]) for r in stored if r[1] is not None}
+    first, untagged = {}, []
+    for o in outcomes:
+        for (rid, pos, tag, name, pub, blen, pre, coll) in o["releases"]:
+            row = (rid, tag, name, pub, blen, pre, coll)
+            if tag is None:
+                untagged.append(row)
+                continue
+            if (rid, tag) in keys:
+                continue
+            k = _key(coll, pub, -blen, name, pre)
+            if (rid, tag) not in first or k < first[(rid, tag)][0]:
+                first[(rid, tag)] = (k, row)
+    return [v[1] for v in first.values()] + untagged
+
+
+def quarantine(env):
+    name, collected = env[0], env[1]
+    out = []
+    for stage, status, body, kind in (("repository", env[2], env[3], dict),
+                                      ("releases", env[4], env[5], list),
+                                      ("contributors", env[6], env[7], list)):
+        if status is None:
+            reason = "no_response"
+        elif status >= 400:
+            reason = "http_error"
+        else:
+            try:
+                ok = isinstance(json.loads(body), kind) if body else False
+            except ValueError:
+                ok = False
+            reason = None if ok else "bad_json"
+        if reason:
+            out.append((name, collected, stage, status, reason))
+    return out
