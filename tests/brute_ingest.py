@@ -226,3 +226,50 @@ def quarantine(env):
         if reason:
             out.append((name, collected, stage, status, reason))
     return out
+
+
+STAGE_ORDER = ["repository", "snapshot", "releases", "contributors", "none"]
+
+
+def coverage(names, outcomes):
+    out = {}
+    for n in set(names):
+        mine = [o for o in outcomes if o["requested_name"] == n]
+        ok = [o["collected_at"] for o in mine if o["failed_stage"] is None]
+        latest = None
+        if mine:
+            top = max(o["collected_at"] for o in mine)
+            latest = min((o["failed_stage"] or "none" for o in mine if o["collected_at"] == top),
+                         key=STAGE_ORDER.index)
+        out[n] = (n, len(mine), len(ok), max(ok) if ok else None, latest)
+    return out
+
+
+def renamed(outcomes):
+    groups = {}
+    for o in outcomes:
+        if o["repo"] is None or o["repo"][2] == o["requested_name"]:
+            continue
+        k = (o["requested_name"], o["repo"][2], o["repo_id"])
+        groups.setdefault(k, []).append(o["collected_at"])
+    return [(*k, min(v), max(v), len(v), k[0].lower() == k[1].lower())
+            for k, v in groups.items()]
+
+
+def history(outcomes):
+    rows = {(o["repo_id"], o["collected_at"], o["repo"][2], o["repo"][3], o["repo"][4])
+            for o in outcomes if o["repo"]}
+    by_repo = {}
+    for r in rows:
+        by_repo.setdefault(r[0], []).append(r)
+    out = []
+    for rid, rs in by_repo.items():
+        rs.sort(key=lambda r: _key(r[1], r[2], r[3], r[4]))
+        versions = []
+        for r in rs:
+            if not versions or versions[-1][1:] != r[2:]:
+                versions.append((r[1], *r[2:]))
+        for i, v in enumerate(versions):
+            nxt = versions[i + 1][0] if i + 1 < len(versions) else None
+            out.append((rid, v[1], v[2], v[3], v[0], nxt, nxt is None))
+    return out

@@ -133,3 +133,58 @@ SQL_CASES = [
 def test_quality_matches_reference_sql(spark, folder, name, sql):
     df = getattr(C, name)(spark, data_dir(folder))
     assert_same_rows(df, sql, data_dir(folder))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_watchlist_coverage(spark, folder):
+    folder = data_dir(folder)
+    envs, watch = _load(spark, folder)
+    names = [r.requested_name for r in read_watchlist(spark, folder).collect()]
+    want = B.coverage(names, _outcomes(envs, watch))
+    got = {r.requested_name: tuple(r) for r in C.watchlist_coverage(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_renamed_repositories(spark, folder):
+    folder = data_dir(folder)
+    envs, _ = _load(spark, folder)
+    got = C.renamed_repositories(spark, folder).collect()
+    assert norm_rows(map(tuple, got)) == norm_rows(B.renamed(_outcomes(envs)))
+    assert any(r.case_only for r in got) or folder.endswith("sf0.01")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_repository_history(spark, folder):
+    folder = data_dir(folder)
+    envs, _ = _load(spark, folder)
+    got = C.repository_history(spark, folder).collect()
+    assert norm_rows(map(tuple, got)) == norm_rows(B.history(_outcomes(envs)))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_upsert_audit(spark, folder):
+    folder = data_dir(folder)
+    envs, watch = _load(spark, folder)
+    stored = [tuple(r) for r in read_table(spark, folder, "repo_snapshots").collect()]
+    before = B.merged_snapshots(stored, [])
+    after = B.merged_snapshots(stored, _outcomes(envs, watch))
+    want = []
+    for k, v in after.items():
+        if k not in before:
+            want.append((*k, "insert", None, v[0], None, v[1]))
+        elif before[k] != v:
+            want.append((*k, "update", before[k][0], v[0], before[k][1], v[1]))
+    got = C.upsert_audit(spark, folder).collect()
+    assert norm_rows(map(tuple, got)) == norm_rows(want)
+    assert {r.change for r in got} == {"insert", "update"}
+
+
+def test_daily_refresh_is_leaderboard_of_merged_tables(spark):
+    from repo_pulse.operators import leaderboard as L
+    folder = data_dir("sf0.01")
+    got = C.daily_refresh(spark, folder).collect()
+    want = L.top_repos_summary(C.upsert_repositories(spark, folder),
+                               C.upsert_snapshots(spark, folder),
+                               C.upsert_contributors(spark, folder)).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
