@@ -60,3 +60,17 @@ def latest_release_per_repo(releases: DataFrame) -> DataFrame:
     return best.join(listed, cond, "left").select(
         best["repo_id"], "kind", best["release_tag"], "release_name", best["published_at"],
         "body_length", F.coalesce("times_listed", F.lit(0)).alias("times_listed"))
+
+
+def note_length_quantiles(releases: DataFrame, repositories: DataFrame,
+                          accuracy: int = 10000) -> DataFrame:
+    """Approximate quartiles and 90th percentile of note length per language.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per task, so a language holding
+    a third of all rows is summarised map-side; the rank error is at most rows / accuracy.
+    """
+    q = F.percentile_approx("body_length", [0.25, 0.5, 0.75, 0.9], accuracy)
+    return (releases.join(repositories.select("repo_id", "language"), "repo_id")
+            .groupBy("language").agg(F.count("*").alias("rows"), q.alias("q"))
+            .select("language", "rows", *[F.col("q")[i].alias(n) for i, n in
+                                          enumerate(["q25", "q50", "q75", "q90"])]))

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from repo_pulse.operators import experiment as X
 from repo_pulse.operators import releases as R
+from repo_pulse.operators import resampling
 from repo_pulse.plans.inputs import Tables
 
 
@@ -70,10 +70,19 @@ def latest_release_per_repo(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.latest_release_per_repo(Tables(spark, base_dir).releases)
 
 
-def release_arm_means(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Arm labels and rounded means of the experiment, or no rows when it has no result."""
-    record = release_notes_test(spark, base_dir)
-    return record.where(F.col("error").isNull())
+def approx_note_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return R.note_length_quantiles(t.releases, t.repositories)
+
+
+def bootstrap_release_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bootstrap interval of mean stars gained, long-note minus short-note releases."""
+    return resampling.bootstrap_difference(_sample(Tables(spark, base_dir)))
+
+
+def permutation_test_release_notes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Permutation p-value of the long-minus-short difference in mean stars gained."""
+    return resampling.permutation_test(_sample(Tables(spark, base_dir)))
 
 
 # Reference SQL (DuckDB dialect) over tables registered under their stored names; tests run
