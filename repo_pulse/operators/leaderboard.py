@@ -33,28 +33,23 @@ def contributor_pairs(contributors: DataFrame) -> DataFrame:
             .select("repo_id", "username").distinct())
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return left.join(right, cond, how).select(
-        *[left[c] for c in cols], *[right[c] for c in right.columns if c not in cols])
-
-
 def top_repos_summary(repositories: DataFrame, snapshots: DataFrame,
                       contributors: DataFrame, ordered: bool = True) -> DataFrame:
-    """Repositories on the latest date with counters, distinct contributors and score."""
+    """Repositories on the latest date with counters, distinct contributors and score.
+
+    The board (latest-date rows with name and language) is small next to the contributor
+    pairs, so the pairs are right-joined to it (the board can be broadcast, the pairs
+    stream past it) and one grouped distinct count gives every group, 0 where no pair
+    matches.
+    """
     board = (latest_snapshots(snapshots)
              .join(repositories.select("repo_id", "full_name", "language"), "repo_id")
              .select("repo_id", *GROUP_COLUMNS).distinct())
-    groups = board.select(*GROUP_COLUMNS).distinct()
-    counted = (contributor_pairs(contributors).join(board, "repo_id")
+    counted = (contributor_pairs(contributors).join(board, "repo_id", "right")
                .groupBy(*GROUP_COLUMNS)
-               .agg(F.count_distinct("username").alias("contributor_count")))
-    summary = _null_safe_join(groups, counted, GROUP_COLUMNS, "left").select(
-        *GROUP_COLUMNS,
-        F.coalesce(F.col("contributor_count"), F.lit(0)).cast("bigint").alias("contributor_count"),
+               .agg(F.count_distinct("username").cast("bigint").alias("contributor_count")))
+    summary = counted.select(
+        *GROUP_COLUMNS, "contributor_count",
         penetration_score(F.col("stars"), F.col("forks")).alias("penetration_score"))
     if ordered:
         summary = summary.orderBy(F.desc_nulls_first("penetration_score"), "full_name")
