@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repo_pulse.functions.scoring import penetration_score, thousands_text
+from repo_pulse.operators.ranking import rank_desc
 
 GROUP_COLUMNS = ["full_name", "language", "stars", "forks", "open_issues"]
 SUMMARY_COLUMNS = GROUP_COLUMNS + ["contributor_count", "penetration_score"]
@@ -99,14 +100,18 @@ def stale_repositories(repositories: DataFrame, snapshots: DataFrame) -> DataFra
 
 
 def daily_leaderboard_ranks(repositories: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Rank of every repository by score on each date (ties share a rank: 1, 1, 3)."""
+    """Rank of every repository by score on each date (ties share a rank: 1, 1, 3).
+
+    A date holds every tracked repository, so the ranks are computed by ``rank_desc``,
+    which splits each date into score ranges instead of sorting the whole date in one task.
+    """
     scored = (snapshots.distinct()
               .join(repositories.select("repo_id", "full_name"), "repo_id")
               .select("snapshot_date", "repo_id", "full_name",
                       penetration_score(F.col("stars"), F.col("forks")).alias("penetration_score"))
               .where(F.col("penetration_score").isNotNull()))
-    w = Window.partitionBy("snapshot_date").orderBy(F.desc("penetration_score"))
-    return scored.withColumn("score_rank", F.rank().over(w).cast("int"))
+    return rank_desc(scored, "snapshot_date", "penetration_score", "score_rank").select(
+        "snapshot_date", "repo_id", "full_name", "penetration_score", "score_rank")
 
 
 def momentum_leaders(trends_with_id: DataFrame, snapshots: DataFrame, top: int = 10) -> DataFrame:

@@ -3,9 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck_for
 from repo_pulse.operators import leaderboard as L
+from repo_pulse.operators.ranking import rank_desc
 from repo_pulse.plans import board, trends
 
 CASES = [
@@ -81,3 +84,19 @@ def test_headline_text(spark):
     folder = data_dir("sf0.01")
     r = board.headline_figures(spark, folder).collect()[0]
     assert r.top_stars_text == f"{r.top_stars:,}"
+
+
+def test_bucketed_rank_equals_window_rank(spark):
+    # Made-up scores: one group dominated by a single tied value, one of distinct values,
+    # one singleton, and a NULL score that must get no rank.
+    rows = ([("hot", i, 5.0) for i in range(300)]
+            + [("hot", 300 + i, float(i % 17)) for i in range(200)]
+            + [("spread", i, float(i) / 3) for i in range(400)] + [("one", 0, 1.0)]
+            + [("hot", 999, None)])
+    df = spark.createDataFrame(rows, "g string, id int, v double")
+    got = {(r.g, r.id): r.rk for r in rank_desc(df, "g", "v", "rk", buckets=8).collect()}
+    w = Window.partitionBy("g").orderBy(F.desc("v"))
+    want = {(r.g, r.id): r.rk for r in
+            df.where(F.col("v").isNotNull()).withColumn("rk", F.rank().over(w)).collect()}
+    want[("hot", 999)] = None
+    assert got == want
