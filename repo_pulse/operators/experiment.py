@@ -85,14 +85,29 @@ def _exact(c: Column) -> Column:
     return c.cast(_EXACT)
 
 
-def _arm_sums(in_arm: Column) -> list[Column]:
+def _null_safe_on(left: str, right: str, cols: list[str]) -> Column | None:
+    cond = None
+    for c in cols:
+        term = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def length_histogram(sample: DataFrame, group_cols: list[str] | tuple = ()) -> DataFrame:
+    """The weighted sample reduced to one row per (group, body_length).
+
+    ``rows`` counts all sample rows (the median and the small-sample guard see rows whose
+    gain is NULL); ``n``, ``s1`` and ``s2`` are the count, sum and sum of squares of the
+    gains that are present, as exact decimals. Note lengths are bounded by the payload, so
+    the histogram is small next to the sample and everything after it is cheap.
+    """
     g, w = F.col("stars_gained"), F.col("weight")
-    use = in_arm & g.isNotNull()
-    return [
-        F.coalesce(F.sum(F.when(use, w)), F.lit(0)).cast("bigint"),
-        F.sum(F.when(use, _exact(w) * _exact(g))),
-        F.sum(F.when(use, _exact(w) * _exact(g) * _exact(g))),
-    ]
+    has_gain = g.isNotNull()
+    return sample.groupBy(*group_cols, "body_length").agg(
+        F.sum(w).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(has_gain, w)), F.lit(0)).cast("bigint").alias("n"),
+        F.sum(F.when(has_gain, _exact(w) * _exact(g))).alias("s1"),
+        F.sum(F.when(has_gain, _exact(w) * _exact(g) * _exact(g))).alias("s2"))
 
 
 def arm_statistics(sample: DataFrame, group_cols: list[str] | tuple = ()) -> DataFrame:
@@ -101,40 +116,36 @@ def arm_statistics(sample: DataFrame, group_cols: list[str] | tuple = ()) -> Dat
     ``median_length`` is the exact (interpolated) median note length over all sample rows,
     including those whose gain is NULL. Arm A holds lengths below it, arm B the rest.
     Per arm: ``n`` (rows with a gain), ``mean`` and ``ss`` (sum of squared deviations).
+    Without groups the result is one row even for an empty sample.
+
+    The sample is read once, into ``length_histogram``; the median (a weighted exact
+    percentile) and the arm sums are both computed from that histogram.
     """
     group_cols = list(group_cols)
-    medians = sample.groupBy(*group_cols).agg(
-        F.percentile("body_length", F.lit(0.5), F.col("weight")).alias("median_length"),
-        F.sum("weight").cast("bigint").alias("sample_rows"))
+    hist = length_histogram(sample, group_cols)
+    medians = hist.groupBy(*group_cols).agg(
+        F.percentile("body_length", F.lit(0.5), F.col("rows")).alias("median_length"),
+        F.sum("rows").cast("bigint").alias("sample_rows"))
     if group_cols:
-        cond = None
-        for c in group_cols:
-            term = F.col(f"_s.{c}").eqNullSafe(F.col(f"_m.{c}"))
-            cond = term if cond is None else cond & term
-        split = sample.alias("_s").join(medians.alias("_m"), cond).select(
+        split = hist.alias("_h").join(medians.alias("_m"),
+                                      _null_safe_on("_h", "_m", group_cols)).select(
             *[F.col(f"_m.{c}").alias(c) for c in group_cols],
-            "_s.body_length", "_s.stars_gained", "_s.weight", "_m.median_length")
+            "_h.body_length", "_h.n", "_h.s1", "_h.s2", "_m.median_length", "_m.sample_rows")
     else:
-        split = sample.withColumn(
-            "median_length", medians.select("median_length").scalar())
+        # One-row frame: broadcasting it is bounded by construction.
+        split = hist.crossJoin(F.broadcast(medians))
     in_a = F.col("body_length") < F.col("median_length")
-    na, s1a, s2a = _arm_sums(in_a)
-    nb, s1b, s2b = _arm_sums(~in_a)
-    arms = split.groupBy(*group_cols).agg(
-        na.alias("na"), s1a.alias("s1a"), s2a.alias("s2a"),
-        nb.alias("nb"), s1b.alias("s1b"), s2b.alias("s2b"))
-    if group_cols:
-        cond = None
-        for c in group_cols:
-            term = F.col(f"_m.{c}").eqNullSafe(F.col(f"_a.{c}"))
-            cond = term if cond is None else cond & term
-        stats = medians.alias("_m").join(arms.alias("_a"), cond, "left").select(
-            "_m.*", *[F.col(f"_a.{c}") for c in arms.columns if c not in group_cols])
-    else:
-        stats = arms.select(
-            "*", medians.select("median_length").scalar().alias("median_length"),
-            F.coalesce(medians.select("sample_rows").scalar(), F.lit(0)).cast("bigint")
-            .alias("sample_rows"))
+
+    def arm_sums(in_arm: Column, arm: str) -> list[Column]:
+        return [F.coalesce(F.sum(F.when(in_arm, F.col("n"))), F.lit(0)).cast("bigint")
+                .alias(f"n{arm}"),
+                F.sum(F.when(in_arm, F.col("s1"))).alias(f"s1{arm}"),
+                F.sum(F.when(in_arm, F.col("s2"))).alias(f"s2{arm}")]
+
+    stats = split.groupBy(*group_cols).agg(
+        F.max("median_length").alias("median_length"),
+        F.coalesce(F.max("sample_rows"), F.lit(0)).cast("bigint").alias("sample_rows"),
+        *arm_sums(in_a, "a"), *arm_sums(~in_a, "b"))
     out = []
     for arm in ("a", "b"):
         n, s1, s2 = F.col(f"n{arm}"), F.col(f"s1{arm}"), F.col(f"s2{arm}")
