@@ -189,6 +189,20 @@ def parse_envelopes(envelopes: DataFrame, release_page: int = RELEASE_PAGE,
     })
 
 
+def evaluated_once(parsed: DataFrame, *cols: str) -> DataFrame:
+    """Columns ``cols`` of ``parsed``, each row re-emitted by a one-row generator.
+
+    The optimizer pushes a filter through projections by substituting the definitions of
+    the columns it reads, so a ``where`` on a parsed column (or a not-null filter inferred
+    for a join key or an ``explode``) would evaluate ``from_json`` again for every
+    reference to the parsed body: hundreds of times per row. A filter on a generator's
+    output cannot move below the generator, so parsing stays below it, once per row.
+    Only ``cols`` are carried, so parsing work for other columns is still pruned away.
+    Use it before filtering parsed envelopes; aggregations need no such care.
+    """
+    return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
+
+
 def passed(stage: str) -> Column:
     """True for envelopes whose ``stage`` succeeded (no failure at or before it)."""
     upto = list(STAGES[: STAGES.index(stage) + 1])
@@ -197,19 +211,24 @@ def passed(stage: str) -> Column:
 
 def repository_rows(parsed: DataFrame) -> DataFrame:
     """Typed repository rows of envelopes whose repository stage succeeded."""
-    return parsed.where(passed("repository")).select(
-        "repo_id", "name", "full_name", "description", "language", "created_at", "collected_at")
+    cols = ["repo_id", "name", "full_name", "description", "language", "created_at",
+            "collected_at"]
+    return evaluated_once(parsed, *cols, "failed_stage").where(passed("repository")) \
+        .select(*cols)
 
 
 def snapshot_rows(parsed: DataFrame) -> DataFrame:
     """Dated counter rows of envelopes whose snapshot stage succeeded."""
-    return parsed.where(passed("snapshot")).select(
-        "repo_id", "snapshot_date", "stars", "forks", "open_issues", "watchers", "collected_at")
+    cols = ["repo_id", "snapshot_date", "stars", "forks", "open_issues", "watchers",
+            "collected_at"]
+    return evaluated_once(parsed, *cols, "failed_stage").where(passed("snapshot")) \
+        .select(*cols)
 
 
 def release_rows(parsed: DataFrame) -> DataFrame:
     """One row per kept release element of envelopes whose releases stage succeeded."""
-    return (parsed.where(passed("releases"))
+    return (evaluated_once(parsed, "repo_id", "collected_at", "failed_stage", "releases")
+            .where(passed("releases"))
             .select("repo_id", "collected_at", F.explode("releases").alias("r"))
             .select("repo_id", "r.position", "r.release_tag", "r.release_name",
                     "r.published_at", "r.body_length", "r.is_prerelease", "collected_at"))
@@ -217,7 +236,9 @@ def release_rows(parsed: DataFrame) -> DataFrame:
 
 def contributor_rows(parsed: DataFrame) -> DataFrame:
     """One row per counted contributor element of fully successful envelopes."""
-    return (parsed.where(passed("contributors"))
+    return (evaluated_once(parsed, "repo_id", "snapshot_date", "collected_at", "failed_stage",
+                           "contributors")
+            .where(passed("contributors"))
             .select("repo_id", "snapshot_date", "collected_at",
                     F.explode("contributors").alias("c"))
             .select("repo_id", "c.position", "c.username", "c.contributions",
