@@ -50,6 +50,21 @@ def _with_arms(sample: DataFrame) -> DataFrame:
             .withColumn("arm", F.when(F.col("body_length") < m, "A").otherwise("B")))
 
 
+def _units(rows: DataFrame) -> DataFrame:
+    """One row per unit of weight, numbered 1..weight within its sample row.
+
+    Draws are then plain column expressions of (row key, replicate, unit), which run in
+    generated code, rather than a loop over the units inside a lambda. Each unit is
+    expanded into hundreds of replicate rows, so the sample rows are first spread over all
+    cores: that shuffle moves the sample once, a small fraction of the work it feeds, and
+    keeps a small sample (which adaptive execution packs into one partition) from running
+    every replicate in a single task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return (rows.repartition(cores)
+            .withColumn("_unit", F.explode(F.sequence(F.lit(1), F.col("weight")))))
+
+
 def _replicates(rows: DataFrame, replicates: int) -> DataFrame:
     return rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
 
@@ -70,10 +85,9 @@ def bootstrap_difference(sample: DataFrame, replicates: int = 500, confidence: f
     g = F.col("stars_gained").cast("double")
     observed = rows.groupBy("arm").agg(
         F.sum("weight").alias("n"), (F.sum(g * F.col("weight")) / F.sum("weight")).alias("mean"))
-    draws = F.aggregate(
-        F.sequence(F.lit(1), F.col("weight")), F.lit(0),
-        lambda acc, j: acc + _poisson1(_uniform(F.col("_key"), F.col("replicate"), j)))
-    counted = _replicates(rows, replicates).withColumn("_c", draws)
+    counted = (_replicates(_units(rows), replicates)
+               .withColumn("_c", _poisson1(_uniform(F.col("_key"), F.col("replicate"),
+                                                    F.col("_unit")))))
     per_arm = counted.groupBy("replicate").agg(
         (F.sum(F.when(F.col("arm") == "B", g * F.col("_c")))
          / F.sum(F.when(F.col("arm") == "B", F.col("_c")))).alias("mb"),
@@ -115,15 +129,13 @@ def permutation_test(sample: DataFrame, permutations: int = 1000, seed: int = 29
          / F.sum(F.when(F.col("arm") == "A", F.col("weight")))).alias("difference"))
     share = rows.select(
         (F.sum(F.when(F.col("arm") == "A", F.col("weight"))) / F.sum("weight"))).scalar()
-    short_units = F.aggregate(
-        F.sequence(F.lit(1), F.col("weight")), F.lit(0),
-        lambda acc, j: acc + F.when(
-            _uniform(F.col("_key"), F.col("replicate"), j) < F.col("_share"), 1).otherwise(0))
-    relabelled = (_replicates(rows.withColumn("_share", share), permutations)
-                  .withColumn("_a", short_units))
+    relabelled = (_replicates(_units(rows.withColumn("_share", share)), permutations)
+                  .withColumn("_a", F.when(_uniform(F.col("_key"), F.col("replicate"),
+                                                    F.col("_unit")) < F.col("_share"), 1)
+                              .otherwise(0)))
     per_perm = relabelled.groupBy("replicate").agg(
         F.sum(g * F.col("_a")).alias("sa"), F.sum("_a").alias("na"),
-        F.sum(g * F.col("weight")).alias("s"), F.sum("weight").alias("n"))
+        F.sum(g).alias("s"), F.count("*").alias("n"))
     d = ((F.col("s") - F.col("sa")) / (F.col("n") - F.col("na"))
          - F.col("sa") / F.col("na"))
     observed = obs.select("difference").scalar()
