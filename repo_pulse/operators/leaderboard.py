@@ -34,24 +34,35 @@ def contributor_pairs(contributors: DataFrame) -> DataFrame:
             .select("repo_id", "username").distinct())
 
 
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
 def top_repos_summary(repositories: DataFrame, snapshots: DataFrame,
                       contributors: DataFrame, ordered: bool = True) -> DataFrame:
     """Repositories on the latest date with counters, distinct contributors and score.
 
-    The board (latest-date rows with name and language) is small next to the contributor
-    pairs, so the pairs are right-joined to it (the board can be broadcast, the pairs
-    stream past it) and one grouped distinct count gives every group, 0 where no pair
-    matches.
+    Contributor pairs meet the board in an inner join, which adaptive execution can split
+    when one repository holds a large share of all pairs; the distinct count then shuffles
+    on (group, username), so a hot repository is spread too. Groups without contributors
+    come back from the board's own groups with a count of 0.
     """
     board = (latest_snapshots(snapshots)
              .join(repositories.select("repo_id", "full_name", "language"), "repo_id")
              .select("repo_id", *GROUP_COLUMNS).distinct())
-    counted = (contributor_pairs(contributors).join(board, "repo_id", "right")
+    counted = (contributor_pairs(contributors).join(board, "repo_id")
                .groupBy(*GROUP_COLUMNS)
-               .agg(F.count_distinct("username").cast("bigint").alias("contributor_count")))
-    summary = counted.select(
-        *GROUP_COLUMNS, "contributor_count",
-        penetration_score(F.col("stars"), F.col("forks")).alias("penetration_score"))
+               .agg(F.count_distinct("username").alias("contributor_count")))
+    groups = board.select(*GROUP_COLUMNS).distinct()
+    summary = groups.join(counted, _null_safe_on(groups, counted, GROUP_COLUMNS), "left").select(
+        *[groups[c] for c in GROUP_COLUMNS],
+        F.coalesce(counted["contributor_count"], F.lit(0)).cast("bigint")
+        .alias("contributor_count"),
+        penetration_score(groups["stars"], groups["forks"]).alias("penetration_score"))
     if ordered:
         summary = summary.orderBy(F.desc_nulls_first("penetration_score"), "full_name")
     return summary
