@@ -1,13 +1,16 @@
 """Collection jobs: landed envelopes -> stored tables, and the checks around them.
 
-``run_collection`` is the daily job. It keeps watchlisted envelopes, parses each body once
-into a parsed-observation log (written out, which also cuts the lineage), and from that log
-upserts repositories, merges the date partitions of snapshots and contributors, appends
-releases and writes the run report.
-
-The functions taking ``(spark, base_dir)`` read the stored tables under ``base_dir``, copy
-them into a new store under the session's shared work folder, apply the job there and
-return what was written.
+``run_collection`` is the daily job on a live store. It keeps watchlisted envelopes, parses
+each body once into a parsed-observation log (written out, which also cuts the lineage), and
+from that log upserts repositories, merges the date partitions of snapshots and contributors,
+appends releases and writes the run report. Only the dates present in the batch are
+rewritten.
+
+The functions taking ``(spark, base_dir)`` treat the tables under ``base_dir`` as a
+read-only store and write the collected tables as a new store under the session's shared
+work folder. Since every table is written anew there, ``collect_into_new_store`` applies
+the conflict rules while writing each table once, instead of copying the store and then
+merging into the copy.
 """
 
 from __future__ import annotations
@@ -72,22 +75,38 @@ def run_collection(parsed: DataFrame, store: TableStore, report_path: str) -> Da
     return parsed.sparkSession.read.parquet(report_path)
 
 
+def collect_into_new_store(parsed: DataFrame, t: Tables, root: str,
+                           report_path: str) -> tuple[TableStore, DataFrame]:
+    """Write the stored tables of ``t`` with one batch of parsed envelopes applied, as a new
+    store under ``root``, and the run report. Each table is written once, under the same
+    rules as ``run_collection``: repositories and snapshots upserted, releases appended,
+    contributors upserted (anonymous rows added)."""
+    store = TableStore(parsed.sparkSession, root)
+    store.create("repositories",
+                 merge.merge_repositories(t.repositories, ingest.repository_rows(parsed)))
+    store.create("repo_snapshots", merge.merge_snapshots(t.snapshots, ingest.snapshot_rows(parsed)))
+    store.create("releases", t.releases.unionByName(incoming_releases(parsed)))
+    store.create("contributors",
+                 merge.merge_contributors(t.contributors, ingest.contributor_rows(parsed)))
+    ingest.run_report(parsed).write.parquet(report_path)
+    return store, parsed.sparkSession.read.parquet(report_path)
+
+
 def collection_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Collect the landed envelopes of ``base_dir`` into a copy of its stored tables."""
+    """Collect the landed envelopes of ``base_dir`` into a new version of its stored tables
+    and return the run report."""
     t = Tables(spark, base_dir)
     out = job_dir(spark, "collection_run")
-    store = bootstrap_store(spark, t, f"{out}/store")
     parsed = write_parsed_log(parse_watchlisted(t.envelopes, t.watchlist), f"{out}/parsed")
-    return run_collection(parsed, store, f"{out}/report")
+    return collect_into_new_store(parsed, t, f"{out}/store", f"{out}/report")[1]
 
 
 def daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Collect, then publish the trend table, the experiment result and the leaderboard."""
     t = Tables(spark, base_dir)
     out = job_dir(spark, "daily_refresh")
-    store = bootstrap_store(spark, t, f"{out}/store")
     parsed = write_parsed_log(parse_watchlisted(t.envelopes, t.watchlist), f"{out}/parsed")
-    run_collection(parsed, store, f"{out}/report")
+    store, _ = collect_into_new_store(parsed, t, f"{out}/store", f"{out}/report")
     repos, snaps = store.repositories(), store.snapshots()
     growth.adoption_metrics(snaps, repos).write.parquet(f"{out}/adoption_metrics")
     X.test_record(X.arm_statistics(X.impact_sample(store.releases(), snaps))) \

@@ -1,5 +1,6 @@
 """Collection jobs against a row-at-a-time Python model of parsing and of the merges."""
 
+import tempfile
 from collections import Counter
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 import brute_ingest as B
 from conftest import assert_same_rows, data_dir, norm_rows
 from repo_pulse.plans import collection as C
+from repo_pulse.plans.inputs import Tables
 from repo_pulse.sources.envelopes import read_envelopes, read_watchlist
 from repo_pulse.sources.tables import read_table
 
@@ -188,3 +190,17 @@ def test_daily_refresh_is_leaderboard_of_merged_tables(spark):
                                C.upsert_snapshots(spark, folder),
                                C.upsert_contributors(spark, folder)).collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
+
+def test_new_store_equals_incremental_merge(spark):
+    folder = data_dir("odd")
+    t = Tables(spark, folder)
+    root = tempfile.mkdtemp(prefix="run-stores-")
+    parsed = C.write_parsed_log(C.parse_watchlisted(t.envelopes, t.watchlist), f"{root}/parsed")
+    fresh, fresh_report = C.collect_into_new_store(parsed, t, f"{root}/fresh", f"{root}/r1")
+    merged = C.bootstrap_store(spark, t, f"{root}/merged")
+    merged_report = C.run_collection(parsed, merged, f"{root}/r2")
+    assert norm_rows(fresh_report.collect()) == norm_rows(merged_report.collect())
+    for read in ("repositories", "snapshots", "releases", "contributors"):
+        a, b = getattr(fresh, read)(), getattr(merged, read)()
+        assert norm_rows(a.collect()) == norm_rows(b.select(*a.columns).collect()), read
