@@ -115,6 +115,20 @@ def calendar_week_growth(snapshots: DataFrame) -> DataFrame:
         (F.col("last_stars") - F.lag("last_stars").over(w)).alias("week_growth"))
 
 
+def language_week_growth(snapshots: DataFrame, repositories: DataFrame) -> DataFrame:
+    """Stars gained per programming language and calendar week.
+
+    Each repository's week growth (as in ``calendar_week_growth``) counts for its language;
+    orphan snapshots drop and a NULL language is its own group. ``repositories`` is how many
+    repositories had a growth value that week, ``stars_gained`` the sum of those values.
+    """
+    weeks = calendar_week_growth(snapshots).where(F.col("week_growth").isNotNull())
+    return (weeks.join(repositories.select("repo_id", "language"), "repo_id")
+            .groupBy("language", "week_start")
+            .agg(F.count("*").alias("repositories"),
+                 F.sum("week_growth").cast("bigint").alias("stars_gained")))
+
+
 def monthly_growth(snapshots: DataFrame) -> DataFrame:
     """Stars gained per repository and calendar month, first to last observation."""
     months = _period_stars(snapshots, F.trunc("snapshot_date", "month"))

@@ -62,6 +62,11 @@ def calendar_week_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     return growth.calendar_week_growth(Tables(spark, base_dir).snapshots)
 
 
+def language_week_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return growth.language_week_growth(t.snapshots, t.repositories)
+
+
 def monthly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     return growth.monthly_growth(Tables(spark, base_dir).snapshots)
 
@@ -134,6 +139,22 @@ SELECT repo_id, week_start, last_stars,
 FROM w
 """
 
+LANGUAGE_WEEK_GROWTH_SQL = """
+WITH w AS (
+  SELECT repo_id, CAST(date_trunc('week', snapshot_date) AS DATE) AS week_start,
+         arg_max(stars, snapshot_date) AS last_stars
+  FROM repo_snapshots WHERE stars IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT repo_id, week_start,
+             last_stars - LAG(last_stars) OVER (PARTITION BY repo_id ORDER BY week_start)
+               AS week_growth
+      FROM w)
+SELECT r.language, g.week_start, COUNT(*) AS repositories,
+       CAST(SUM(g.week_growth) AS BIGINT) AS stars_gained
+FROM g JOIN repositories r ON r.repo_id = g.repo_id
+WHERE g.week_growth IS NOT NULL
+GROUP BY r.language, g.week_start
+"""
+
 MONTHLY_GROWTH_SQL = """
 SELECT repo_id, CAST(date_trunc('month', snapshot_date) AS DATE) AS month_start,
        arg_min(stars, snapshot_date) AS first_stars, arg_max(stars, snapshot_date) AS last_stars,

@@ -17,6 +17,7 @@ CASES = [
     ("snapshot_gaps", trends.SNAPSHOT_GAPS_SQL),
     ("calendar_week_growth", trends.CALENDAR_WEEK_GROWTH_SQL),
     ("monthly_growth", trends.MONTHLY_GROWTH_SQL),
+    ("language_week_growth", trends.LANGUAGE_WEEK_GROWTH_SQL),
     ("star_growth_forecast", trends.STAR_GROWTH_FORECAST_SQL),
 ]
 
