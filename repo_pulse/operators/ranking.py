@@ -33,13 +33,16 @@ def rank_desc(df: DataFrame, group: str, value: str, rank_col: str = "rank",
     """
     present = df.where(F.col(value).isNotNull())
     counts = present.groupBy(group, value).agg(F.count("*").alias("_n"))
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(group).agg(
-        F.percentile_approx(value, cuts, accuracy).alias("_bounds"))
-    # Range 0 holds the largest values: the number of cut points above the value.
-    ranged = counts.join(bounds, group).select(
-        group, value, "_n",
-        F.size(F.filter("_bounds", lambda b: b > F.col(value))).alias("_range"))
+    if buckets > 1:
+        cuts = [i / buckets for i in range(1, buckets)]
+        bounds = counts.groupBy(group).agg(
+            F.percentile_approx(value, cuts, accuracy).alias("_bounds"))
+        # Range 0 holds the largest values: the number of cut points above the value.
+        ranged = counts.join(bounds, group).select(
+            group, value, "_n",
+            F.size(F.filter("_bounds", lambda b: b > F.col(value))).alias("_range"))
+    else:
+        ranged = counts.withColumn("_range", F.lit(0))
     before = Window.unboundedPreceding, -1
     offsets = (ranged.groupBy(group, "_range").agg(F.sum("_n").alias("_total"))
                .select(group, "_range", F.coalesce(

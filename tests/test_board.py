@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -94,9 +96,27 @@ def test_bucketed_rank_equals_window_rank(spark):
             + [("spread", i, float(i) / 3) for i in range(400)] + [("one", 0, 1.0)]
             + [("hot", 999, None)])
     df = spark.createDataFrame(rows, "g string, id int, v double")
-    got = {(r.g, r.id): r.rk for r in rank_desc(df, "g", "v", "rk", buckets=8).collect()}
     w = Window.partitionBy("g").orderBy(F.desc("v"))
     want = {(r.g, r.id): r.rk for r in
             df.where(F.col("v").isNotNull()).withColumn("rk", F.rank().over(w)).collect()}
     want[("hot", 999)] = None
+    for buckets in (1, 8):
+        got = {(r.g, r.id): r.rk for r in rank_desc(df, "g", "v", "rk", buckets).collect()}
+        assert got == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]),
+                          st.one_of(st.none(), st.integers(-3, 3).map(float),
+                                    st.floats(-1e6, 1e6, allow_nan=False))),
+                min_size=1, max_size=300),
+       st.integers(1, 16))
+def test_bucketed_rank_property(spark, rows, buckets):
+    df = spark.createDataFrame([(g, i, v) for i, (g, v) in enumerate(rows)],
+                               "g string, id int, v double")
+    got = {r.id: r.rk for r in rank_desc(df, "g", "v", "rk", buckets=buckets).collect()}
+    want = {}
+    for i, (g, v) in enumerate(rows):
+        want[i] = None if v is None else 1 + sum(
+            1 for h, u in rows if h == g and u is not None and u > v)
     assert got == want
