@@ -132,8 +132,10 @@ def arm_statistics(sample: DataFrame, group_cols: list[str] | tuple = ()) -> Dat
             *[F.col(f"_m.{c}").alias(c) for c in group_cols],
             "_h.body_length", "_h.n", "_h.s1", "_h.s2", "_m.median_length", "_m.sample_rows")
     else:
-        # One-row frame: broadcasting it is bounded by construction.
-        split = hist.crossJoin(F.broadcast(medians))
+        # One value pair for the whole sample: a scalar subquery over the histogram.
+        whole = medians.select(F.struct("median_length", "sample_rows")).scalar()
+        split = hist.withColumns({"median_length": whole["median_length"],
+                                  "sample_rows": whole["sample_rows"]})
     in_a = F.col("body_length") < F.col("median_length")
 
     def arm_sums(in_arm: Column, arm: str) -> list[Column]:
