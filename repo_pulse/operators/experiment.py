@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from repo_pulse.functions import ttest
 from repo_pulse.functions.scoring import round_half_even, whole_number_text
+from repo_pulse.operators.weights import expand_weights
 
 HORIZON_DAYS = 7
 MIN_SAMPLE = 10
@@ -77,8 +78,7 @@ def impact_sample(releases: DataFrame, snapshots: DataFrame, horizon: int = HORI
 
 def expand(sample: DataFrame) -> DataFrame:
     """One row per unit of weight: the sample as individual rows."""
-    return (sample.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("weight"))))
-            .drop("_copy", "weight"))
+    return expand_weights(sample).drop("weight")
 
 
 def _exact(c: Column) -> Column:
@@ -318,7 +318,7 @@ def impact_sample_asof(releases: DataFrame, snapshots: DataFrame,
     pairs = pairs.where(F.col("b").isNotNull()
                         & (F.col("a.snapshot_date") != F.col("b.snapshot_date")))
     joined = rel.join(pairs, ["repo_id", "release_date"])
-    return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("w_release"))))
+    return (expand_weights(joined, "w_release")
             .select("repo_id", "release_date", "body_length",
                     F.col("b.snapshot_date").alias("before_date"),
                     F.col("a.snapshot_date").alias("after_date"),

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repo_pulse.operators.experiment import arm_statistics
+from repo_pulse.operators.weights import expand_weights
 
 # Cumulative Poisson(1) probabilities P(X <= k), k = 0..15, from the rule e^-1 * sum 1/j!.
 POISSON1_CDF = [math.exp(-1) * sum(1 / math.factorial(j) for j in range(k + 1))
@@ -54,15 +55,12 @@ def _units(rows: DataFrame) -> DataFrame:
     """One row per unit of weight, numbered 1..weight within its sample row.
 
     Draws are then plain column expressions of (row key, replicate, unit), which run in
-    generated code, rather than a loop over the units inside a lambda. Each unit is
-    expanded into hundreds of replicate rows, so the sample rows are first spread over all
-    cores: that shuffle moves the sample once, a small fraction of the work it feeds, and
-    keeps a small sample (which adaptive execution packs into one partition) from running
-    every replicate in a single task.
+    generated code, rather than a loop over the units inside a lambda. Each unit becomes
+    hundreds of replicate rows, so the units are spread over all cores first
+    (``expand_weights`` deals bounded chunks of each row round-robin); a small sample that
+    adaptive execution packs into one partition does not run every replicate in one task.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return (rows.repartition(cores)
-            .withColumn("_unit", F.explode(F.sequence(F.lit(1), F.col("weight")))))
+    return expand_weights(rows, unit="_unit")
 
 
 def _replicates(rows: DataFrame, replicates: int) -> DataFrame:
