@@ -58,14 +58,22 @@ TABLE_COLUMNS = {
 PARTITIONED_BY = {"repo_snapshots": "snapshot_date", "contributors": "snapshot_date"}
 
 
+def _name(identifier: str) -> str:
+    """An identifier quoted for SQL text."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def create_store_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create ``database`` (at ``location`` if given) and its four tables, if absent."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+    if location:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION :location",
+                  args={"location": location})
+    else:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)}")
     for table, columns in TABLE_COLUMNS.items():
         part = f" PARTITIONED BY ({PARTITIONED_BY[table]})" if table in PARTITIONED_BY else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({', '.join(columns)}) "
-                  f"USING parquet{part}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {_name(database)}.{table} "
+                  f"({', '.join(columns)}) USING parquet{part}")
 
 
 def _column_names(table: str) -> list[str]:
@@ -82,7 +90,7 @@ def insert_rows(spark: SparkSession, database: str, table: str, rows: DataFrame)
     hint = f"/*+ REBALANCE({PARTITIONED_BY[table]}) */ " if table in PARTITIONED_BY else ""
     col_list = ", ".join(cols)
     try:
-        spark.sql(f"INSERT INTO {database}.{table} ({col_list}) "
+        spark.sql(f"INSERT INTO {_name(database)}.{table} ({col_list}) "
                   f"SELECT {hint}{col_list} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
@@ -94,7 +102,7 @@ def register_growth_view(spark: SparkSession, database: str,
 
     The view stays lazy: every query of it reads the tables as they are at that time.
     """
-    df = growth.weekly_growth(spark.table(f"{database}.repo_snapshots"),
-                              spark.table(f"{database}.repositories"))
+    df = growth.weekly_growth(spark.table(f"{_name(database)}.repo_snapshots"),
+                              spark.table(f"{_name(database)}.repositories"))
     df.createOrReplaceTempView(view)
     return spark.table(view)
