@@ -68,3 +68,18 @@ def test_flagship_plan_shuffles_once(spark):
         .executedPlan().toString()
     assert plan.count("Exchange rangepartitioning") + plan.count("Exchange hashpartitioning") <= 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_momentum_leaders_brute_force(spark, folder):
+    from repo_pulse.plans.inputs import Tables
+    t = Tables(spark, data_dir(folder))
+    latest = max(r.snapshot_date for r in t.snapshots.select("snapshot_date").collect())
+    rows = growth.adoption_metrics(t.snapshots, t.repositories, keep_repo_id=True,
+                                   ordered=False).collect()
+    kept = {(r.repo_id, r.full_name, r.stars, r.star_momentum) for r in rows
+            if r.snapshot_date == latest and r.star_momentum is not None}
+    best = sorted(kept, key=lambda r: (-r[3], r[1].encode("utf-8"), r[0]))[:10]
+    want = [(i + 1, *r) for i, r in enumerate(best)]
+    got = [tuple(r) for r in trends.momentum_leaders(spark, data_dir(folder)).collect()]
+    assert sorted(got) == want
