@@ -77,6 +77,35 @@ def star_loss_days(snapshots: DataFrame, repositories: DataFrame) -> DataFrame:
             .where(F.col("daily_star_growth") < 0))
 
 
+def star_growth_anomalies(snapshots: DataFrame, repositories: DataFrame, baseline_rows: int = 28,
+                          min_baseline: int = 7, threshold: float = 4.0) -> DataFrame:
+    """Snapshots whose star growth stands far above the repository's usual growth.
+
+    Exact repeated rows count once. Growth is the change since the previous row of the
+    repository (gaps not filled). The baseline is the mean and sample standard deviation of
+    the non-null growth over the ``baseline_rows`` rows before this one; a row is reported
+    when at least ``min_baseline`` such values exist, the deviation is above 0 and the
+    growth is more than ``threshold`` deviations above the mean. The windows hold one
+    repository's rows, which the calendar bounds.
+    """
+    w = Window.partitionBy("repo_id").orderBy("snapshot_date")
+    before = w.rowsBetween(-baseline_rows, -1)
+    grown = (with_repository(snapshots.distinct(), repositories)
+             .select("repo_id", "full_name", "snapshot_date", "stars",
+                     (F.col("stars") - F.lag("stars").over(w)).alias("daily_star_growth")))
+    g = F.col("daily_star_growth")
+    scored = grown.select(
+        "*",
+        F.count(g).over(before).alias("_n"),
+        F.avg(g).over(before).alias("baseline_mean"),
+        F.stddev_samp(g).over(before).alias("baseline_stddev"))
+    z = (g - F.col("baseline_mean")) / F.col("baseline_stddev")
+    return (scored.where((F.col("_n") >= min_baseline) & (F.col("baseline_stddev") > 0)
+                         & (z > threshold))
+            .select("repo_id", "full_name", "snapshot_date", "stars", "daily_star_growth",
+                    "baseline_mean", "baseline_stddev", z.alias("z_score")))
+
+
 def snapshot_gaps(snapshots: DataFrame) -> DataFrame:
     """Per repository: span, observed days, missing days and the longest run of missing days."""
     days = snapshots.select("repo_id", "snapshot_date").distinct()

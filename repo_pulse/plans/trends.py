@@ -54,6 +54,11 @@ def momentum_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
     return leaderboard.momentum_leaders(trends, t.snapshots)
 
 
+def star_growth_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return growth.star_growth_anomalies(t.snapshots, t.repositories)
+
+
 def snapshot_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return growth.snapshot_gaps(Tables(spark, base_dir).snapshots)
 
@@ -116,6 +121,27 @@ SELECT * FROM (
 WHERE daily_star_growth < 0
 """
 
+STAR_GROWTH_ANOMALIES_SQL = """
+WITH d AS (SELECT DISTINCT s.*, r.full_name FROM repo_snapshots s
+           JOIN repositories r ON r.repo_id = s.repo_id),
+g AS (SELECT repo_id, full_name, snapshot_date, stars,
+             stars - LAG(stars) OVER (PARTITION BY repo_id ORDER BY snapshot_date)
+               AS daily_star_growth
+      FROM d),
+b AS (SELECT *,
+        COUNT(daily_star_growth) OVER w AS n,
+        AVG(daily_star_growth) OVER w AS baseline_mean,
+        STDDEV_SAMP(daily_star_growth) OVER w AS baseline_stddev
+      FROM g
+      WINDOW w AS (PARTITION BY repo_id ORDER BY snapshot_date
+                   ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT repo_id, full_name, snapshot_date, stars, daily_star_growth, baseline_mean,
+       baseline_stddev, (daily_star_growth - baseline_mean) / baseline_stddev AS z_score
+FROM b
+WHERE n >= 7 AND baseline_stddev > 0
+  AND (daily_star_growth - baseline_mean) / baseline_stddev > 4
+"""
+
 SNAPSHOT_GAPS_SQL = """
 WITH d AS (SELECT DISTINCT repo_id, snapshot_date FROM repo_snapshots),
 g AS (SELECT repo_id, snapshot_date,

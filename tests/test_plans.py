@@ -18,6 +18,7 @@ JOBS = {
     "adoption_metrics": trends.adoption_metrics,
     "latest_snapshots": trends.latest_snapshots,
     "star_loss_days": trends.star_loss_days,
+    "star_growth_anomalies": trends.star_growth_anomalies,
     "momentum_leaders": trends.momentum_leaders,
     "snapshot_gaps": trends.snapshot_gaps,
     "calendar_week_growth": trends.calendar_week_growth,

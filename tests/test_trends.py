@@ -18,6 +18,7 @@ CASES = [
     ("calendar_week_growth", trends.CALENDAR_WEEK_GROWTH_SQL),
     ("monthly_growth", trends.MONTHLY_GROWTH_SQL),
     ("language_week_growth", trends.LANGUAGE_WEEK_GROWTH_SQL),
+    ("star_growth_anomalies", trends.STAR_GROWTH_ANOMALIES_SQL),
     ("star_growth_forecast", trends.STAR_GROWTH_FORECAST_SQL),
 ]
 
@@ -83,3 +84,22 @@ def test_momentum_leaders_brute_force(spark, folder):
     want = [(i + 1, *r) for i, r in enumerate(best)]
     got = [tuple(r) for r in trends.momentum_leaders(spark, data_dir(folder)).collect()]
     assert sorted(got) == want
+
+
+def test_growth_anomaly_case(spark):
+    # Made-up series: repository 1 grows 10, 12, 10, 12, ... then jumps by 200 on day 21;
+    # repository 2 grows by exactly 5 every day (no spread, never flagged).
+    rows, stars = [], 100
+    for d in range(1, 25):
+        stars += 200 if d == 21 else (10 if d % 2 else 12)
+        rows.append((1, dt.date(2024, 3, d), stars, 0, 0, stars))
+        rows.append((2, dt.date(2024, 3, d), 5 * d, 0, 0, 5 * d))
+    rows.append(rows[-1])
+    snaps = spark.createDataFrame(rows, "repo_id long, snapshot_date date, stars int, forks int, "
+                                        "open_issues int, watchers int")
+    repos = spark.createDataFrame([(1, "o/a"), (2, "o/b")], "repo_id long, full_name string") \
+        .withColumn("language", F.lit(None).cast("string"))
+    got = growth.star_growth_anomalies(snaps, repos).collect()
+    assert [(r.repo_id, r.snapshot_date, r.daily_star_growth) for r in got] == \
+        [(1, dt.date(2024, 3, 21), 200)]
+    assert got[0].z_score > 4
