@@ -152,6 +152,11 @@ def watchlist_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.watchlist_coverage(t.watchlist, parse_watchlisted(t.envelopes, t.watchlist))
 
 
+def collection_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return runs.collection_freshness(t.watchlist, parse_watchlisted(t.envelopes, t.watchlist))
+
+
 def renamed_repositories(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.renamed_repositories(_parsed_all(Tables(spark, base_dir)))
 

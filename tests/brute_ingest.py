@@ -245,6 +245,19 @@ def coverage(names, outcomes):
     return out
 
 
+def freshness(names, outcomes):
+    as_of = max(o["collected_at"] for o in outcomes).date() if outcomes else None
+    out = {}
+    for n in set(names):
+        mine = [o for o in outcomes if o["requested_name"] == n]
+        ok = [o["collected_at"] for o in mine if o["failed_stage"] is None]
+        last = max(ok) if ok else None
+        days = (as_of - last.date()).days if last is not None else None
+        since = sum(1 for o in mine if last is None or o["collected_at"] > last)
+        out[n] = (n, last, as_of, days, since)
+    return out
+
+
 def renamed(outcomes):
     groups = {}
     for o in outcomes:

@@ -147,6 +147,17 @@ def test_watchlist_coverage(spark, folder):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_collection_freshness(spark, folder):
+    folder = data_dir(folder)
+    envs, watch = _load(spark, folder)
+    names = [r.requested_name for r in read_watchlist(spark, folder).collect()]
+    want = B.freshness(names, _outcomes(envs, watch))
+    got = {r.requested_name: tuple(r) for r in C.collection_freshness(spark, folder).collect()}
+    assert got == want
+    assert any(r[3] is not None and r[3] > 0 for r in got.values())
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_renamed_repositories(spark, folder):
     folder = data_dir(folder)

@@ -64,6 +64,7 @@ JOBS = {
     "parse_contributors": collection.parse_contributors,
     "stage_failure_summary": collection.stage_failure_summary,
     "watchlist_coverage": collection.watchlist_coverage,
+    "collection_freshness": collection.collection_freshness,
     "renamed_repositories": collection.renamed_repositories,
     "upsert_audit": collection.upsert_audit,
     "orphan_repositories": collection.orphan_repositories,
