@@ -7,7 +7,7 @@ run. These jobs collapse the repeats with map-side partial aggregation on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,6 +62,29 @@ def latest_release_per_repo(releases: DataFrame) -> DataFrame:
         "body_length", F.coalesce("times_listed", F.lit(0)).alias("times_listed"))
 
 
+def note_length_trend(catalog: DataFrame) -> DataFrame:
+    """Release-note length per repository and calendar month of publication.
+
+    Takes ``release_catalog`` rows (one per release, with the note length of its latest
+    listing), so a release that many runs listed counts once. Per month: releases published,
+    those with a non-empty note, the exact interpolated median and the mean note length, and
+    the median's change since the repository's previous month with releases.
+
+    ``percentile`` keeps a value-to-count map per group and merges it map-side, so a month
+    holding a third of all releases costs memory in its distinct note lengths, not its rows.
+    The lag runs over one row per month and repository.
+    """
+    month = F.trunc(F.to_date("published_at"), "month")
+    per_month = (catalog.where(F.col("published_at").isNotNull())
+                 .groupBy("repo_id", month.alias("month")).agg(
+                     F.count("*").alias("releases"),
+                     F.count_if(F.col("body_length") > 0).alias("noted_releases"),
+                     F.percentile("body_length", F.lit(0.5)).alias("median_body_length"),
+                     F.avg("body_length").alias("mean_body_length")))
+    previous = F.lag("median_body_length").over(Window.partitionBy("repo_id").orderBy("month"))
+    return per_month.withColumn("median_change", F.col("median_body_length") - previous)
+
+
 def note_length_quantiles(releases: DataFrame, repositories: DataFrame,
                           accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and 90th percentile of note length per language.

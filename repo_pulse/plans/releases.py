@@ -70,6 +70,11 @@ def latest_release_per_repo(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.latest_release_per_repo(Tables(spark, base_dir).releases)
 
 
+def release_note_length_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median release-note length per repository and month, over distinct releases."""
+    return R.note_length_trend(R.release_catalog(Tables(spark, base_dir).releases))
+
+
 def approx_note_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return R.note_length_quantiles(t.releases, t.repositories)
@@ -276,6 +281,18 @@ SELECT repo_id, release_tag, MIN(published_at) AS published_at, COUNT(*) AS time
 FROM releases WHERE release_tag IS NOT NULL GROUP BY repo_id, release_tag
 """
 
+RELEASE_NOTE_LENGTH_TREND_SQL = f"""
+WITH c AS ({RELEASE_CATALOG_SQL}),
+m AS (SELECT repo_id, CAST(date_trunc('month', published_at) AS DATE) AS month,
+             COUNT(*) AS releases, COUNT(*) FILTER (WHERE body_length > 0) AS noted_releases,
+             quantile_cont(body_length, 0.5) AS median_body_length,
+             AVG(body_length) AS mean_body_length
+      FROM c WHERE published_at IS NOT NULL GROUP BY 1, 2)
+SELECT *, median_body_length - LAG(median_body_length) OVER (PARTITION BY repo_id ORDER BY month)
+         AS median_change
+FROM m
+"""
+
 RELEASE_CADENCE_SQL = """
 WITH f AS (SELECT DISTINCT repo_id, release_tag, published_at FROM releases
            WHERE is_prerelease = FALSE)

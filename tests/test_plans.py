@@ -46,6 +46,7 @@ JOBS = {
     "release_impact_asof": releases.release_impact_asof,
     "release_catalog": releases.release_catalog,
     "release_cadence": releases.release_cadence,
+    "release_note_length_trend": releases.release_note_length_trend,
     "latest_release_per_repo": releases.latest_release_per_repo,
     "approx_note_length_quantiles": releases.approx_note_length_quantiles,
     "bootstrap_release_effect": releases.bootstrap_release_effect,

@@ -21,6 +21,7 @@ CASES = [
     ("release_catalog", releases.RELEASE_CATALOG_SQL),
     ("release_cadence", releases.RELEASE_CADENCE_SQL),
     ("latest_release_per_repo", releases.LATEST_RELEASE_PER_REPO_SQL),
+    ("release_note_length_trend", releases.RELEASE_NOTE_LENGTH_TREND_SQL),
 ]
 
 
@@ -89,3 +90,31 @@ def test_half_medians_round_to_even(spark):
 def test_weighted_sample_expands_to_rows(spark):
     sample = _case_sample(spark, LENGTHS, GAINS, copies=3)
     assert X.expand(sample).count() == 30
+
+
+def test_note_length_trend_counts_each_release_once(spark):
+    from repo_pulse.operators import releases as R
+    from repo_pulse.schemas import RELEASES
+
+    def ts(day, hour=0):
+        return dt.datetime(2024, 1, 1, hour) + dt.timedelta(days=day)
+
+    rows = [
+        # v1 listed by three runs; its note was edited before the last listing (10 -> 40)
+        (1, "v1", "one", ts(2), 10, False, ts(2, 6)),
+        (1, "v1", "one", ts(2), 10, False, ts(3, 6)),
+        (1, "v1", "one", ts(2), 40, False, ts(4, 6)),
+        (1, "v2", "two", ts(20), 0, True, ts(21, 6)),
+        (1, "v3", "three", ts(40), None, False, ts(41, 6)),
+        (1, "v4", "four", ts(45), 30, False, ts(46, 6)),
+        (1, None, "untagged", ts(45), 500, False, ts(46, 6)),
+        (2, "v1", "other", None, 70, False, ts(46, 6)),
+    ]
+    trend = R.note_length_trend(R.release_catalog(spark.createDataFrame(rows, RELEASES)))
+    got = {(r.repo_id, r.month): r for r in trend.collect()}
+    assert set(got) == {(1, dt.date(2024, 1, 1)), (1, dt.date(2024, 2, 1))}
+    jan, feb = got[(1, dt.date(2024, 1, 1))], got[(1, dt.date(2024, 2, 1))]
+    assert (jan.releases, jan.noted_releases, jan.median_body_length) == (2, 1, 20.0)
+    assert jan.median_change is None
+    assert (feb.releases, feb.noted_releases, feb.median_body_length) == (2, 1, 30.0)
+    assert feb.mean_body_length == 30.0 and feb.median_change == 10.0
