@@ -192,3 +192,39 @@ def star_growth_forecast(snapshots: DataFrame, points: int = 28,
     return fit.select(
         "repo_id", "last_date", "points", slope.alias("slope_per_day"),
         (F.col("_my") + slope * (last_x + horizon_days - F.col("_mx"))).alias("forecast_stars"))
+
+
+def fork_star_ratio(snapshots: DataFrame, repositories: DataFrame,
+                    lookback_days: int = 30) -> DataFrame:
+    """Forks per star on each repository's latest snapshot and its change since a baseline.
+
+    The baseline is the repository's last snapshot at least ``lookback_days`` before its
+    latest, so a missing day moves the baseline back rather than dropping the repository;
+    with no snapshot that old the baseline columns are NULL. A ratio is NULL where stars are
+    0 or NULL. Forks per star separates repositories people build on from ones they only
+    bookmark.
+
+    Repeated rows of a date collapse first (map-side) to the row with most stars, then
+    forks, so the per-repository window sees one row per observed date however many times
+    a date was stored.
+    """
+    point = F.struct("stars", "forks")
+    days = (snapshots.where(F.col("snapshot_date").isNotNull())
+            .groupBy("repo_id", "snapshot_date").agg(F.max(point).alias("_p"))
+            .withColumn("_latest", F.max("snapshot_date").over(Window.partitionBy("repo_id"))))
+    dated = F.struct("snapshot_date", "_p.stars", "_p.forks")
+    both = days.groupBy("repo_id").agg(
+        F.max(F.when(F.col("snapshot_date") == F.col("_latest"), dated)).alias("_c"),
+        F.max(F.when(F.col("snapshot_date") <= F.date_sub("_latest", lookback_days), dated))
+        .alias("_b"))
+
+    def ratio(p: str):
+        return F.when(F.col(f"{p}.stars") > 0, F.col(f"{p}.forks") / F.col(f"{p}.stars"))
+
+    return both.join(repositories.select("repo_id", "full_name", "language"), "repo_id").select(
+        "repo_id", "full_name", "language",
+        F.col("_c.snapshot_date").alias("latest_date"), F.col("_c.stars").alias("stars"),
+        F.col("_c.forks").alias("forks"), ratio("_c").alias("fork_star_ratio"),
+        F.col("_b.snapshot_date").alias("base_date"), F.col("_b.stars").alias("base_stars"),
+        F.col("_b.forks").alias("base_forks"), ratio("_b").alias("base_fork_star_ratio"),
+        (ratio("_c") - ratio("_b")).alias("ratio_change"))

@@ -76,6 +76,12 @@ def monthly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     return growth.monthly_growth(Tables(spark, base_dir).snapshots)
 
 
+def fork_star_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forks per star on each repository's latest snapshot and 30 days before it."""
+    t = Tables(spark, base_dir)
+    return growth.fork_star_ratio(t.snapshots, t.repositories)
+
+
 def star_growth_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return growth.star_growth_forecast(Tables(spark, base_dir).snapshots)
 
@@ -189,6 +195,26 @@ SELECT repo_id, CAST(date_trunc('month', snapshot_date) AS DATE) AS month_start,
 FROM repo_snapshots WHERE stars IS NOT NULL GROUP BY 1, 2
 """
 
+FORK_STAR_RATIO_SQL = """
+WITH d AS (SELECT repo_id, snapshot_date, stars, forks,
+                  ROW_NUMBER() OVER (PARTITION BY repo_id, snapshot_date
+                                     ORDER BY stars DESC NULLS LAST, forks DESC NULLS LAST) AS k
+           FROM repo_snapshots WHERE snapshot_date IS NOT NULL),
+p AS (SELECT repo_id, snapshot_date, stars, forks,
+             MAX(snapshot_date) OVER (PARTITION BY repo_id) AS latest_date
+      FROM d WHERE k = 1),
+c AS (SELECT *, CASE WHEN stars > 0 THEN forks / stars END AS ratio
+      FROM p WHERE snapshot_date = latest_date),
+b AS (SELECT *, CASE WHEN stars > 0 THEN forks / stars END AS ratio,
+             ROW_NUMBER() OVER (PARTITION BY repo_id ORDER BY snapshot_date DESC) AS k
+      FROM p WHERE snapshot_date <= latest_date - 30)
+SELECT c.repo_id, r.full_name, r.language, c.snapshot_date AS latest_date, c.stars, c.forks,
+       c.ratio AS fork_star_ratio, b.snapshot_date AS base_date, b.stars AS base_stars,
+       b.forks AS base_forks, b.ratio AS base_fork_star_ratio, c.ratio - b.ratio AS ratio_change
+FROM c JOIN repositories r ON r.repo_id = c.repo_id
+LEFT JOIN (SELECT * FROM b WHERE k = 1) b ON b.repo_id = c.repo_id
+"""
+
 STAR_GROWTH_FORECAST_SQL = """
 WITH d AS (SELECT repo_id, snapshot_date, MAX(stars) AS stars FROM repo_snapshots
            WHERE stars IS NOT NULL GROUP BY 1, 2),

@@ -25,6 +25,7 @@ JOBS = {
     "language_week_growth": trends.language_week_growth,
     "monthly_growth": trends.monthly_growth,
     "star_growth_forecast": trends.star_growth_forecast,
+    "fork_star_ratio": trends.fork_star_ratio,
     "top_repos_summary": board.top_repos_summary,
     "leaderboard_top_flag": board.leaderboard_top_flag,
     "headline_figures": board.headline_figures,

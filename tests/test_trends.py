@@ -20,6 +20,7 @@ CASES = [
     ("language_week_growth", trends.LANGUAGE_WEEK_GROWTH_SQL),
     ("star_growth_anomalies", trends.STAR_GROWTH_ANOMALIES_SQL),
     ("star_growth_forecast", trends.STAR_GROWTH_FORECAST_SQL),
+    ("fork_star_ratio", trends.FORK_STAR_RATIO_SQL),
 ]
 
 
@@ -103,3 +104,34 @@ def test_growth_anomaly_case(spark):
     assert [(r.repo_id, r.snapshot_date, r.daily_star_growth) for r in got] == \
         [(1, dt.date(2024, 3, 21), 200)]
     assert got[0].z_score > 4
+
+
+def test_fork_star_ratio_baseline_moves_back_over_gaps(spark):
+    from repo_pulse.schemas import REPO_SNAPSHOTS, REPOSITORIES
+
+    def day(n):
+        return dt.date(2024, 3, 1) + dt.timedelta(days=n)
+
+    repos = spark.createDataFrame(
+        [(i, f"r{i}", f"o/r{i}", None, "Go", None, None) for i in (1, 2, 3)], REPOSITORIES)
+    snaps = spark.createDataFrame([
+        # repository 1: no row exactly 30 days back, so the baseline is the day before that
+        (1, day(0), 100, 10, 0, 0), (1, day(28), 150, 30, 0, 0),
+        (1, day(40), 200, 40, 0, 0),
+        # the latest date stored twice; the row with more stars counts
+        (1, day(40), 180, 90, 0, 0),
+        # repository 2: nothing 30 days older than its latest, and zero stars
+        (2, day(30), 0, 5, 0, 0), (2, day(40), 0, 7, 0, 0),
+        # repository 4 has no repository row, so its snapshots drop out
+        (4, day(40), 10, 1, 0, 0),
+        (3, day(10), 50, 5, 0, 0), (3, day(40), 100, 25, 0, 0),
+    ], REPO_SNAPSHOTS)
+    got = {r.repo_id: r for r in growth.fork_star_ratio(snaps, repos).collect()}
+    assert set(got) == {1, 2, 3}
+    one, two, three = got[1], got[2], got[3]
+    assert (one.latest_date, one.stars, one.forks, one.base_date) == (day(40), 200, 40, day(0))
+    assert one.fork_star_ratio == 0.2 and one.base_fork_star_ratio == 0.1
+    assert one.ratio_change == pytest.approx(0.1)
+    assert two.fork_star_ratio is None and two.base_date is None and two.ratio_change is None
+    assert (three.base_date, three.base_fork_star_ratio, three.ratio_change) == (day(10), 0.1,
+                                                                               0.15)
