@@ -85,6 +85,23 @@ def note_length_trend(catalog: DataFrame) -> DataFrame:
     return per_month.withColumn("median_change", F.col("median_body_length") - previous)
 
 
+def prerelease_share(catalog: DataFrame) -> DataFrame:
+    """Share of prereleases per repository and calendar quarter of publication.
+
+    Takes ``release_catalog`` rows, so each release counts once. The share is over releases
+    whose kind is known (``is_prerelease`` not NULL) and is NULL where none is.
+    """
+    quarter = F.trunc(F.to_date("published_at"), "quarter")
+    per_quarter = (catalog.where(F.col("published_at").isNotNull())
+                   .groupBy("repo_id", quarter.alias("quarter")).agg(
+                       F.count("*").alias("releases"),
+                       F.count("is_prerelease").alias("known_kind"),
+                       F.count_if(F.col("is_prerelease")).alias("prereleases")))
+    return per_quarter.withColumn(
+        "prerelease_share",
+        F.when(F.col("known_kind") > 0, F.col("prereleases") / F.col("known_kind")))
+
+
 def note_length_quantiles(releases: DataFrame, repositories: DataFrame,
                           accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and 90th percentile of note length per language.

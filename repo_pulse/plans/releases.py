@@ -75,6 +75,11 @@ def release_note_length_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.note_length_trend(R.release_catalog(Tables(spark, base_dir).releases))
 
 
+def prerelease_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of distinct releases published as prereleases, per repository and quarter."""
+    return R.prerelease_share(R.release_catalog(Tables(spark, base_dir).releases))
+
+
 def approx_note_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return R.note_length_quantiles(t.releases, t.repositories)
@@ -293,6 +298,17 @@ SELECT *, median_body_length - LAG(median_body_length) OVER (PARTITION BY repo_i
 FROM m
 """
 
+PRERELEASE_SHARE_SQL = f"""
+WITH c AS ({RELEASE_CATALOG_SQL})
+SELECT repo_id, CAST(date_trunc('quarter', published_at) AS DATE) AS quarter,
+       COUNT(*) AS releases, COUNT(is_prerelease) AS known_kind,
+       COUNT(*) FILTER (WHERE is_prerelease) AS prereleases,
+       CASE WHEN COUNT(is_prerelease) > 0
+            THEN COUNT(*) FILTER (WHERE is_prerelease) / COUNT(is_prerelease) END
+         AS prerelease_share
+FROM c WHERE published_at IS NOT NULL GROUP BY 1, 2
+"""
+
 RELEASE_CADENCE_SQL = """
 WITH f AS (SELECT DISTINCT repo_id, release_tag, published_at FROM releases
            WHERE is_prerelease = FALSE)

@@ -48,6 +48,7 @@ JOBS = {
     "release_catalog": releases.release_catalog,
     "release_cadence": releases.release_cadence,
     "release_note_length_trend": releases.release_note_length_trend,
+    "prerelease_share": releases.prerelease_share,
     "latest_release_per_repo": releases.latest_release_per_repo,
     "approx_note_length_quantiles": releases.approx_note_length_quantiles,
     "bootstrap_release_effect": releases.bootstrap_release_effect,

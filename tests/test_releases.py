@@ -22,6 +22,7 @@ CASES = [
     ("release_cadence", releases.RELEASE_CADENCE_SQL),
     ("latest_release_per_repo", releases.LATEST_RELEASE_PER_REPO_SQL),
     ("release_note_length_trend", releases.RELEASE_NOTE_LENGTH_TREND_SQL),
+    ("prerelease_share", releases.PRERELEASE_SHARE_SQL),
 ]
 
 
@@ -118,3 +119,25 @@ def test_note_length_trend_counts_each_release_once(spark):
     assert jan.median_change is None
     assert (feb.releases, feb.noted_releases, feb.median_body_length) == (2, 1, 30.0)
     assert feb.mean_body_length == 30.0 and feb.median_change == 10.0
+
+
+def test_prerelease_share_counts_each_release_once(spark):
+    from repo_pulse.operators import releases as R
+    from repo_pulse.schemas import RELEASES
+
+    def ts(day):
+        return dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
+
+    rows = [
+        # rc1 listed by two runs still counts once
+        (1, "rc1", None, ts(5), 3, True, ts(6)),
+        (1, "rc1", None, ts(5), 3, True, ts(7)),
+        (1, "v1", None, ts(10), 9, False, ts(11)),
+        (1, "v2", None, ts(60), 9, None, ts(61)),
+        (1, "v3", None, ts(100), 9, None, ts(101)),
+    ]
+    got = {r.quarter: r for r in
+           R.prerelease_share(R.release_catalog(spark.createDataFrame(rows, RELEASES))).collect()}
+    q1, q2 = got[dt.date(2024, 1, 1)], got[dt.date(2024, 4, 1)]
+    assert (q1.releases, q1.known_kind, q1.prereleases, q1.prerelease_share) == (3, 2, 1, 0.5)
+    assert (q2.releases, q2.known_kind, q2.prereleases, q2.prerelease_share) == (1, 0, 0, None)
