@@ -25,6 +25,12 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def read_vocabulary(path: str | None = None) -> bytes:
+    """Contents of a vocabulary file, for the functions that ship it to tasks."""
+    with open(path or default_vocabulary(), "rb") as file:
+        return file.read()
+
+
 class TextEncoder:
     """Encodes Arrow arrays of texts into flat token ids with offsets per text."""
 
