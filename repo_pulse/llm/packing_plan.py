@@ -36,7 +36,7 @@ def _best_configuration(prices: np.ndarray, room: int) -> np.ndarray:
     while room > 0 and value[room] > 0:
         chosen[last[room]] += 1
         room -= last[room] + 1
-    return chosen
+    return np.where(prices > 0, chosen, 0)
 
 
 def fractional_cover(demand: np.ndarray, steps: int = STEPS,

@@ -63,10 +63,10 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
         if b - a >= words:
             sets.append(np.unique(run[a:b - words + 1]))
         elif b > a:
-            whole = np.uint64(b - a)
+            whole = np.array([b - a], np.uint64)
             for h in word[a:b]:
-                whole = _mix(np.array([whole * np.uint64(31) + h], np.uint64))[0]
-            sets.append(np.array([whole], np.uint64))
+                whole = _mix(whole * np.uint64(31) + h)
+            sets.append(whole)
         else:
             sets.append(np.zeros(0, np.uint64))
     return sets
