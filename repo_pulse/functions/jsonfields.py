@@ -11,18 +11,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-OBJECT = "map<string,string>"
-ARRAY_OF_OBJECTS = "array<map<string,string>>"
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def _only(values: Column) -> Column:
+    """The element of a one-element array; NULL for any other number of elements."""
+    return F.element_at(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, 0))), 1)
+
+
+def _wrapped(text: Column, kind: str) -> Column:
+    """Parse the whole of ``text`` as one JSON value. Spark's parser stops after the first value;
+    inside an array, anything that follows it is an error or a second element."""
+    return _only(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", STRICT))
 
 
 def parse_object(text: Column) -> Column:
-    """Parse JSON text into a map; NULL unless the text is a JSON object."""
-    return F.from_json(text, OBJECT)
+    """Parse JSON text into a map; NULL unless the text is one JSON object and nothing else."""
+    return _wrapped(text, "map<string,string>")
+
+
+def parse_array(text: Column) -> Column:
+    """The elements of a JSON array as JSON text; NULL unless the text is one array."""
+    return _wrapped(text, "array<string>")
 
 
-def parse_array_of_objects(text: Column) -> Column:
-    """Parse JSON text into an array of maps; NULL unless it is an array of objects."""
-    return F.from_json(text, ARRAY_OF_OBJECTS)
+def parse_array_of_objects(text: Column, most: int) -> Column:
+    """The first ``most`` elements of a JSON array as maps; NULL unless all of them are objects.
+    Elements beyond that are not looked at."""
+    objects = F.transform(F.slice(parse_array(text), 1, most), parse_object)
+    return F.element_at(F.transform(F.array(objects), lambda o: F.when(
+        F.forall(o, lambda e: e.isNotNull()), o)), 1)
 
 
 def has(obj: Column, key: str) -> Column:

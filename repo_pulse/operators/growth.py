@@ -12,7 +12,7 @@ by ``full_name, snapshot_date``, so the plan shuffles the snapshot rows only onc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repo_pulse.functions.scoring import penetration_score
@@ -228,3 +228,43 @@ def fork_star_ratio(snapshots: DataFrame, repositories: DataFrame,
         F.col("_b.snapshot_date").alias("base_date"), F.col("_b.stars").alias("base_stars"),
         F.col("_b.forks").alias("base_forks"), ratio("_b").alias("base_fork_star_ratio"),
         (ratio("_c") - ratio("_b")).alias("ratio_change"))
+
+
+def open_issue_load(snapshots: DataFrame, repositories: DataFrame, days: int = 30) -> DataFrame:
+    """Open issues per 100 stars on each repository's latest snapshot, and the change since its
+    last snapshot at least ``days`` earlier. Ratios without stars or counters are NULL."""
+    row = F.struct("snapshot_date", "open_issues", "stars")
+    latest = F.max("snapshot_date").over(Window.partitionBy("repo_id"))
+    found = (snapshots.select("repo_id", "snapshot_date", "open_issues", "stars")
+             .withColumn("latest", latest).groupBy("repo_id").agg(
+                 F.max(row).alias("now"),
+                 F.max(F.when(F.col("snapshot_date") <= F.date_sub("latest", days), row)).alias("then")))
+
+    def load(at: str) -> Column:
+        return F.try_divide(F.col(f"{at}.open_issues") * F.lit(100.0), F.col(f"{at}.stars"))
+
+    return (found.join(repositories.select("repo_id", "full_name"), "repo_id").select(
+        "repo_id", "full_name", "now.snapshot_date", "now.open_issues", "now.stars",
+        load("now").alias("issues_per_100_stars"), F.col("then.snapshot_date").alias("baseline_date"),
+        load("then").alias("baseline_issues_per_100_stars"),
+        (load("now") - load("then")).alias("load_change")))
+
+
+def market_share(snapshots: DataFrame, repositories: DataFrame) -> DataFrame:
+    """Share of each repository in the month-end stars of its language (NULL is one language),
+    with the change since the calendar month before."""
+    month = F.trunc("snapshot_date", "month").alias("month_start")
+    stars = (snapshots.where("stars IS NOT NULL").groupBy("repo_id", month)
+             .agg(F.max_by("stars", "snapshot_date").alias("stars"))
+             .join(repositories.select("repo_id", "full_name", "language"), "repo_id"))
+    totals = stars.groupBy("month_start", "language").agg(F.sum("stars").alias("language_stars"))
+    s, t = stars.alias("s"), totals.alias("t")
+    shares = s.join(t, (F.col("s.month_start") == F.col("t.month_start"))
+                    & F.col("s.language").eqNullSafe(F.col("t.language"))).select(
+        "s.*", "language_stars", F.try_divide(F.col("stars"), F.col("language_stars"))
+        .alias("market_share"))
+    by_month = Window.partitionBy("repo_id").orderBy("month_start")
+    before = F.when(F.lag("month_start").over(by_month) == F.add_months("month_start", -1),
+                    F.lag("market_share").over(by_month))
+    return shares.select("repo_id", "month_start", "full_name", "language", "stars", "language_stars",
+                         "market_share", (F.col("market_share") - before).alias("share_change"))

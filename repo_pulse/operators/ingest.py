@@ -118,9 +118,8 @@ def parse_envelopes(envelopes: DataFrame, release_page: int = RELEASE_PAGE,
         F.col("collected_at").alias("collected_at_text"),
         "repo_status", "releases_status", "contributors_status",
         J.parse_object(F.col("repo_json")).alias("_repo"),
-        F.slice(J.parse_array_of_objects(F.col("releases_json")), 1, release_page).alias("_rel"),
-        F.slice(J.parse_array_of_objects(F.col("contributors_json")), 1,
-                contributor_page).alias("_con"),
+        J.parse_array_of_objects(F.col("releases_json"), release_page).alias("_rel"),
+        J.parse_array_of_objects(F.col("contributors_json"), contributor_page).alias("_con"),
     )
     repo = F.col("_repo")
     repo_id = J.as_long(repo, "id")

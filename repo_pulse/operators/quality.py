@@ -156,11 +156,11 @@ def payload_quarantine(envelopes: DataFrame) -> DataFrame:
 
     responses = F.array(
         response("repository", "repo_status", "repo_json",
-                 F.json_object_keys("repo_json").isNotNull()),
+                 J.parse_object(F.col("repo_json")).isNotNull()),
         response("releases", "releases_status", "releases_json",
-                 F.json_array_length("releases_json").isNotNull()),
+                 J.parse_array(F.col("releases_json")).isNotNull()),
         response("contributors", "contributors_status", "contributors_json",
-                 F.json_array_length("contributors_json").isNotNull()))
+                 J.parse_array(F.col("contributors_json")).isNotNull()))
     return (envelopes.select("requested_name", "collected_at", F.explode(responses).alias("r"))
             .where(F.col("r.reason").isNotNull())
             .select("requested_name", "collected_at", "r.stage", "r.status", "r.reason"))

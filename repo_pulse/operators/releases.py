@@ -114,3 +114,25 @@ def note_length_quantiles(releases: DataFrame, repositories: DataFrame,
             .groupBy("language").agg(F.count("*").alias("rows"), q.alias("q"))
             .select("language", "rows", *[F.col("q")[i].alias(n) for i, n in
                                           enumerate(["q25", "q50", "q75", "q90"])]))
+
+
+def release_gap_alerts(releases: DataFrame, repositories: DataFrame, times: int = 3) -> DataFrame:
+    """Repositories whose days since their last full release exceed ``times`` their median gap.
+
+    Days are counted to the latest run in the whole table; repeated listings and several releases
+    on one day count once.
+    """
+    day = F.to_date("published_at")
+    listed = releases.groupBy("repo_id", F.when(~F.col("is_prerelease"), day).alias("day")).agg(
+        F.max("collected_at").alias("listed"))
+    today = F.to_date(releases.agg(F.max("collected_at")).scalar())
+    gap = F.date_diff(F.col("day"), F.lag("day").over(Window.partitionBy("repo_id").orderBy("day")))
+    found = listed.withColumn("gap", gap).groupBy("repo_id").agg(
+        F.count("day").alias("release_dates"), F.percentile("gap", 0.5).alias("median_gap_days"),
+        F.max("day").alias("last_release"), F.to_date(F.max("listed")).alias("last_listed"))
+    late = found.where("release_dates >= 2").withColumn(
+        "days_since", F.date_diff(today, F.col("last_release"))).where(
+        F.col("days_since") > times * F.col("median_gap_days"))
+    return late.join(repositories.select("repo_id", "full_name"), "repo_id").select(
+        "repo_id", "full_name", "release_dates", "median_gap_days", "last_release", "days_since",
+        "last_listed")

@@ -66,6 +66,12 @@ def release_cadence(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.release_cadence(Tables(spark, base_dir).releases)
 
 
+def release_gap_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repositories whose release rhythm has stopped."""
+    t = Tables(spark, base_dir)
+    return R.release_gap_alerts(t.releases, t.repositories)
+
+
 def latest_release_per_repo(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.latest_release_per_repo(Tables(spark, base_dir).releases)
 

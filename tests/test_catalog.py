@@ -4,7 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
-from conftest import assert_same_rows, data_dir, norm_rows
+from brute_trends import growth_rows
+from conftest import data_dir, norm_rows, norm_rows
 from repo_pulse.plans import trends
 from repo_pulse.plans.inputs import Tables
 from repo_pulse.sources.catalog import create_store_tables, insert_rows, register_growth_view
@@ -59,9 +60,9 @@ def test_snapshot_table_is_partitioned_by_date(spark):
         .select("snapshot_date").distinct().count()
 
 
-def test_growth_view_matches_reference_sql(spark):
+def test_growth_view_equals_a_walk_over_the_rows(spark):
     df = trends.catalog_growth_view(spark, data_dir("sf0.01"))
-    assert assert_same_rows(df, trends.WEEKLY_GROWTH_SQL, data_dir("sf0.01")) > 0
+    assert norm_rows(map(tuple, df.collect())) == norm_rows(growth_rows(data_dir("sf0.01")))
     assert spark.catalog.tableExists("weekly_growth")
 
 

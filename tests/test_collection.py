@@ -1,15 +1,19 @@
 """Collection jobs against a row-at-a-time Python model of parsing and of the merges."""
 
+import re
 import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute_ingest as B
 from conftest import assert_same_rows, data_dir, norm_rows
+from repo_pulse.functions import jsonfields as J
 from repo_pulse.plans import collection as C
 from repo_pulse.plans.inputs import Tables
 from repo_pulse.sources.envelopes import read_envelopes, read_watchlist
+from repo_pulse.sources.store import TableStore
 from repo_pulse.sources.tables import read_table
 
 FOLDERS = ["sf0.01", "odd"]
@@ -215,3 +219,29 @@ def test_new_store_equals_incremental_merge(spark):
     for read in ("repositories", "snapshots", "releases", "contributors"):
         a, b = getattr(fresh, read)(), getattr(merged, read)()
         assert norm_rows(a.collect()) == norm_rows(b.select(*a.columns).collect()), read
+
+
+def test_only_whole_json_counts_and_only_up_to_the_page(spark):
+    # Made-up bodies, most of them damaged on purpose.
+    texts = {"good": '[{"a":1},{"a":{"b":[2]}},7]', "trailing": '[{"a":1}] oops', "two": '[{"a":1}],[{"a":2}]',
+             "quotes": "[{'a':1}]", "null": '[null,{"a":1}]', "object": '{"a":1}', "empty": "[]"}
+    rows = spark.createDataFrame(list(texts.items()), "name string, body string").select(
+        "name", J.parse_array_of_objects(F.col("body"), 2).alias("items"),
+        J.parse_object(F.col("body")).alias("one")).collect()
+    assert {r.name: r["items"] for r in rows if r["items"] is not None} == {
+        "good": [{"a": "1"}, {"a": '{"b":[2]}'}], "empty": []}
+    assert {r.name for r in rows if r.one is not None} == {"object"}
+    bad = ['{"a":1} <html>', '{"a":1},{"a":2}', "{'a':1}", "null", "", None, '{"a":']
+    frame = spark.createDataFrame([(b,) for b in bad], "body string")
+    assert frame.where(J.parse_object(F.col("body")).isNotNull()).count() == 0
+
+
+def test_merge_reads_only_the_dates_of_the_batch(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.create("repo_snapshots", Tables(spark, data_dir("sf0.01")).snapshots)
+    batch = store.snapshots().where("snapshot_date = DATE'2024-03-05'")
+    dates = batch.agg(F.collect_set("snapshot_date")).scalar()
+    plan = store.read("repo_snapshots").where(F.array_contains(dates, F.col("snapshot_date")))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*array_contains", text)
+    assert plan.count() == batch.count()

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir
 from repo_pulse.operators import experiment as X
+from repo_pulse.operators import releases as release_ops
 from repo_pulse.plans import releases
 
 CASES = [
@@ -141,3 +142,17 @@ def test_prerelease_share_counts_each_release_once(spark):
     q1, q2 = got[dt.date(2024, 1, 1)], got[dt.date(2024, 4, 1)]
     assert (q1.releases, q1.known_kind, q1.prereleases, q1.prerelease_share) == (3, 2, 1, 0.5)
     assert (q2.releases, q2.known_kind, q2.prereleases, q2.prerelease_share) == (1, 0, 0, None)
+
+
+def test_release_gap_alerts_by_hand(spark):
+    day = lambda n, hour=0: dt.datetime(2024, 1, 1, hour) + dt.timedelta(n)
+    rows = [(1, day(0), day(40), False), (1, day(2), day(40), False), (1, day(2, 5), day(40), False),
+            (1, day(6), day(40), False), (1, day(30), day(41), True), (1, day(31), day(42), None),
+            (2, day(0), day(50), False), (2, day(20), day(50), False),
+            (3, day(0), day(80), False), (4, day(0), day(5), False), (4, day(20), day(21), False)]
+    table = spark.createDataFrame(rows * 2, "repo_id long, published_at timestamp_ntz, "
+                                            "collected_at timestamp_ntz, is_prerelease boolean")
+    repos = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "repo_id long, full_name string")
+    found = [tuple(r) for r in release_ops.release_gap_alerts(table, repos).collect()]
+    # Repository 2 is at exactly three times its gap, 3 has one release and 4 isn't stored.
+    assert found == [(1, "a", 3, 3.0, day(6).date(), 74, day(42).date())]

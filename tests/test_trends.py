@@ -5,13 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from brute_trends import growth_rows, trend_rows
+from conftest import assert_same_rows, data_dir, norm_rows
 from repo_pulse.operators import growth
 from repo_pulse.plans import trends
 
 CASES = [
-    ("adoption_metrics", trends.ADOPTION_METRICS_SQL),
-    ("weekly_growth", trends.WEEKLY_GROWTH_SQL),
     ("latest_snapshots", trends.LATEST_SNAPSHOTS_SQL),
     ("star_loss_days", trends.STAR_LOSS_DAYS_SQL),
     ("snapshot_gaps", trends.SNAPSHOT_GAPS_SQL),
@@ -31,6 +30,38 @@ def test_matches_reference_sql(spark, folder, name, sql):
     assert assert_same_rows(df, sql, data_dir(folder)) > 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_growth_and_trends_equal_a_walk_over_the_rows(spark, folder):
+    base = data_dir(folder)
+    assert norm_rows(map(tuple, trends.weekly_growth(spark, base).collect())) == \
+        norm_rows(growth_rows(base))
+    assert norm_rows(map(tuple, trends.adoption_metrics(spark, base).collect())) == \
+        norm_rows(trend_rows(base))
+
+
+def test_open_issue_load_by_hand(spark):
+    day = dt.date(2024, 3, 1)
+    rows = [(1, day, 10, 200), (1, day - dt.timedelta(31), 3, 100), (1, day - dt.timedelta(29), 9, 9),
+            (2, day, 5, 0), (3, day, None, 7), (9, day, 1, 1)]
+    snaps = spark.createDataFrame(rows * 2, "repo_id long, snapshot_date date, open_issues int, stars int")
+    repos = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "repo_id long, full_name string")
+    found = {r.repo_id: tuple(r)[5:] for r in growth.open_issue_load(snaps, repos).collect()}
+    assert found == {1: (5.0, day - dt.timedelta(31), 3.0, 2.0), 2: (None,) * 4, 3: (None,) * 4}
+
+
+def test_market_shares_by_hand(spark):
+    d = dt.date
+    rows = [(1, d(2024, 1, 3), 5), (1, d(2024, 1, 9), 30), (1, d(2024, 1, 20), None), (2, d(2024, 1, 5), 10),
+            (1, d(2024, 2, 1), 30), (2, d(2024, 2, 1), 30), (1, d(2024, 4, 1), 0), (3, d(2024, 1, 1), 4)]
+    snaps = spark.createDataFrame(rows * 2, "repo_id long, snapshot_date date, stars int")
+    repos = spark.createDataFrame([(1, "a", "Go"), (2, "b", "Go"), (3, "c", None)],
+                                  "repo_id long, full_name string, language string")
+    found = {(r.repo_id, r.month_start.month): (r.market_share, r.share_change)
+             for r in growth.market_share(snaps, repos).collect()}
+    assert found == {(1, 1): (0.75, None), (2, 1): (0.25, None), (3, 1): (1.0, None),
+                     (1, 2): (0.5, -0.25), (2, 2): (0.5, 0.25), (1, 4): (None, None)}
+
+
 def test_adoption_metrics_is_sorted(spark):
     rows = trends.adoption_metrics(spark, data_dir("sf0.01")).select(
         "full_name", "snapshot_date").collect()
