@@ -6,8 +6,10 @@
    first linked to its head rather than to each other. The head is the class that meets most
    others over all buckets, such as the text that the others were copied from. Register
    estimates drop unlikely pairs; the full sets of the others decide.
-3. Only classes of a bucket that are still in different components are then compared with each
-   other. So no pair of a bucket stays undecided unless it is connected already.
+3. Classes of a bucket that are still in different components can only be linked if they are more
+   alike than each is to the head, so they share something that the head lacks. Those that have
+   a register in common which differs from the head's are compared with each other. This finds
+   copies of copies without comparing all copies of a text.
 4. Connected components name each document's group by its smallest ``doc_id``.
 """
 
@@ -25,7 +27,7 @@ from repo_pulse.llm.components import connected_components
 from repo_pulse.llm.shared import byte_slices, materialize
 from repo_pulse.llm.shingles import registers, shingle_sets, similarity
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 BANDS, BAND_BYTES = 32, 8
 # Estimates stray by 0.035 (one standard deviation) at a similarity of 0.8.
 SLACK = 0.13
@@ -63,6 +65,24 @@ def _likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame
             .select("a", "b", "ra", "rb").mapInArrow(estimate, "a long, b long"))
 
 
+def _novelties(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``class, component, novelty``: a key for each register in which a class differs from its head."""
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, top = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16)
+                        .reshape(batch.num_rows, -1) for c in ("own", "top"))
+            row, place = np.nonzero(own != top)
+            value = own[row, place].astype(np.int64) << 8 | place
+            picked = batch.select(["class", "component", "head"]).take(pa.array(row))
+            yield picked.append_column("value", pa.array(value))
+
+    side = lambda key, name: classes.select(F.col("class").alias(key), F.col("registers").alias(name))
+    return (members.join(side("class", "own"), "class").join(side("head", "top"), "head")
+            .select("class", "component", "head", "own", "top")
+            .mapInArrow(differ, "class long, component long, head long, value long")
+            .select("class", "component", F.xxhash64("head", "value").alias("novelty")))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs whose full sets share at least ``percent`` % of their union."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +102,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    needed = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(),
+                         "near-needed")
     sets = materialize(docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
                        .mapInArrow(build, "id long, shingles binary"), "near-sets")
     side = lambda n: sets.select(F.col("id").alias(n), F.col("shingles").alias(f"s{n}"))
@@ -113,19 +134,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     heads = buckets.join(met, "class").groupBy("bucket").agg(
         F.max(F.struct("met", (-F.col("class")).alias("low"))).alias("most")).select(
         "bucket", (-F.col("most")["low"]).alias("head"))
-    pairs = buckets.join(heads, "bucket").where("class <> head").select(
+    buckets = materialize(buckets.join(heads, "bucket").select("bucket", "class", "head"),
+                          "near-heads")
+    pairs = buckets.where("class <> head").select(
         F.least("class", "head").alias("a"), F.greatest("class", "head").alias("b")).distinct()
     links = _confirmed(materialize(_likely(pairs, classes, threshold), "near-pairs"),
                        docs, words, percent)
     groups = materialize(connected_components(links), "near-groups")
     placed = buckets.join(groups, F.col("class") == F.col("node"), "left").select(
-        "bucket", "class", F.coalesce("component", "class").alias("component"))
+        "bucket", "class", "head", F.coalesce("component", "class").alias("component"))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("low"),
                                          F.max("component").alias("high")).where("low < high")
-    placed = materialize(placed.join(apart, "bucket").select("bucket", "class", "component"),
-                         "near-apart")
-    x, y = placed.alias("x"), placed.alias("y")
-    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket"))
+    novel = materialize(_novelties(placed.join(apart, "bucket").select(
+        "class", "head", "component").distinct(), classes), "near-novelties")
+    x, y = novel.alias("x"), novel.alias("y")
+    pairs = x.join(y, (F.col("x.novelty") == F.col("y.novelty"))
                    & (F.col("x.class") < F.col("y.class"))
                    & (F.col("x.component") != F.col("y.component"))).select(
         F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
