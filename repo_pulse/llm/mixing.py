@@ -55,7 +55,8 @@ def tilts(classes: DataFrame, targets: DataFrame, most: float, rounds: int = ROU
     """``key, tilt``: the exponents with which each source's words reach its target.
 
     ``classes`` counts documents by source: ``key, base, words`` (words of all documents with that
-    base rate). Newton's method runs for all sources at once and stops when every one is met.
+    base rate). Newton's method runs for all sources at once, on the logarithm of their words (which is
+    straight in the tilt until rates reach ``most``), and stops when every target is met.
     """
     state = targets.select("key", "target", F.lit(0.0).alias("tilt"))
     for _ in range(rounds):
@@ -66,7 +67,8 @@ def tilts(classes: DataFrame, targets: DataFrame, most: float, rounds: int = ROU
         miss = F.col("got") - F.col("target")
         done = (F.abs(miss) <= 1e-9 * F.col("target")) | (F.col("slope") <= 0) & (miss <= 0)
         step = F.when(done, 0.0).when(F.col("slope") <= 0, 0.5).otherwise(
-            F.greatest(F.lit(-2.0), F.least(F.lit(2.0), miss / F.col("slope"))))
+            F.greatest(F.lit(-2.0), F.least(
+                F.lit(2.0), F.log(F.col("got") / F.col("target")) * F.col("got") / F.col("slope"))))
         state = materialize(sums.select("key", "target", (F.col("tilt") - step).alias("tilt"),
                                         done.alias("done")), "mix-tilts")
         if state.where("NOT done").isEmpty():
