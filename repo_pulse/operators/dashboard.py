@@ -28,11 +28,11 @@ def default_selection(names: DataFrame, size: int = DEFAULT_SELECTION_SIZE) -> D
         "full_name")
 
 
-def select_names(trends: DataFrame, selection: DataFrame | Iterable[str]) -> DataFrame:
-    """Trend rows whose full_name is in ``selection`` (a list of names or a name column)."""
+def select_names(rows: DataFrame, selection: DataFrame | Iterable[str]) -> DataFrame:
+    """Rows whose full_name is in ``selection`` (a list of names or a name column)."""
     if isinstance(selection, DataFrame):
-        return trends.join(selection.select("full_name"), "full_name", "left_semi")
-    return trends.where(F.col("full_name").isin(list(selection)))
+        return rows.join(selection.select("full_name"), "full_name", "left_semi")
+    return rows.where(F.col("full_name").isin(list(selection)))
 
 
 def chart_series(summary: DataFrame, selected: DataFrame, record: DataFrame) -> DataFrame:

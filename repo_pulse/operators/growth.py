@@ -7,7 +7,8 @@ its twin with a change of 0.
 Partitioning: lags run per repository and momentum per ``full_name``. The trend table is
 range-partitioned on ``full_name`` once; that single exchange satisfies the per-repository
 window (partitioned by ``full_name, repo_id``), the per-name window and the final ordering
-by ``full_name, snapshot_date``, so the plan shuffles the snapshot rows only once.
+by ``full_name, snapshot_date``, so the plan shuffles the snapshot rows only once. Without the
+final ordering, hashing on ``full_name`` serves both windows.
 """
 
 from __future__ import annotations
@@ -44,8 +45,7 @@ def adoption_metrics(snapshots: DataFrame, repositories: DataFrame,
     repo_id), so repositories sharing a name share one series.
     """
     joined = with_repository(snapshots, repositories)
-    if ordered:
-        joined = joined.repartitionByRange("full_name")
+    joined = joined.repartitionByRange("full_name") if ordered else joined.repartition("full_name")
     per_repo = Window.partitionBy("full_name", "repo_id").orderBy("snapshot_date")
     trends = joined.select(
         "repo_id", "full_name", "language", "snapshot_date", "stars", "forks", "open_issues",

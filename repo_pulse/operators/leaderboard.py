@@ -42,6 +42,18 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return cond
 
 
+def _board(repositories: DataFrame, snapshots: DataFrame) -> DataFrame:
+    return (latest_snapshots(snapshots)
+            .join(repositories.select("repo_id", "full_name", "language"), "repo_id")
+            .select("repo_id", *GROUP_COLUMNS).distinct())
+
+
+def scored_repositories(repositories: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The rows of ``top_repos_summary`` without their contributors, which aren't read."""
+    return _board(repositories, snapshots).select(*GROUP_COLUMNS).distinct().withColumn(
+        "penetration_score", penetration_score(F.col("stars"), F.col("forks")))
+
+
 def top_repos_summary(repositories: DataFrame, snapshots: DataFrame,
                       contributors: DataFrame, ordered: bool = True) -> DataFrame:
     """Repositories on the latest date with counters, distinct contributors and score.
@@ -51,9 +63,7 @@ def top_repos_summary(repositories: DataFrame, snapshots: DataFrame,
     on (group, username), so a hot repository is spread too. Groups without contributors
     come back from the board's own groups with a count of 0.
     """
-    board = (latest_snapshots(snapshots)
-             .join(repositories.select("repo_id", "full_name", "language"), "repo_id")
-             .select("repo_id", *GROUP_COLUMNS).distinct())
+    board = _board(repositories, snapshots)
     counted = (contributor_pairs(contributors).join(board, "repo_id")
                .groupBy(*GROUP_COLUMNS)
                .agg(F.count_distinct("username").alias("contributor_count")))

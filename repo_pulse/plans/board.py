@@ -18,8 +18,9 @@ def top_repos_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.top_repos_summary(t.repositories, t.snapshots, t.contributors)
 
 
-def _summary(t: Tables) -> DataFrame:
-    return L.top_repos_summary(t.repositories, t.snapshots, t.contributors, ordered=False)
+def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return L.scored_repositories(t.repositories, t.snapshots)
 
 
 def leaderboard_top_flag(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,11 +28,11 @@ def leaderboard_top_flag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def headline_figures(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.headline_figures(_summary(Tables(spark, base_dir)))
+    return L.headline_figures(_scored(spark, base_dir))
 
 
 def language_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.language_summary(_summary(Tables(spark, base_dir)))
+    return L.language_summary(_scored(spark, base_dir))
 
 
 def stale_repositories(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,18 +54,22 @@ def default_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.default_selection(repository_names(spark, base_dir))
 
 
+def _trends_of(spark: SparkSession, base_dir: str, names: Iterable[str] | None) -> DataFrame:
+    # Trends stay within one name, so the other repositories can go before the windows.
+    t = Tables(spark, base_dir)
+    selection = default_selection(spark, base_dir) if names is None else names
+    return growth.adoption_metrics(t.snapshots, D.select_names(t.repositories, selection),
+                                   ordered=False)
+
+
 def selected_trends(spark: SparkSession, base_dir: str,
                     names: Iterable[str] | None = None) -> DataFrame:
     """Trend rows of ``names``, by default the dashboard's default selection."""
-    t = Tables(spark, base_dir)
-    trends = growth.adoption_metrics(t.snapshots, t.repositories, ordered=False)
-    selection = default_selection(spark, base_dir) if names is None else names
-    return D.select_names(trends, selection).orderBy("full_name", "snapshot_date")
+    return _trends_of(spark, base_dir, names).orderBy("full_name", "snapshot_date")
 
 
 def chart_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return D.chart_series(_summary(t), selected_trends(spark, base_dir),
+    return D.chart_series(_scored(spark, base_dir), _trends_of(spark, base_dir, None),
                           release_notes_test(spark, base_dir))
 
 

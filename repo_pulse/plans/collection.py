@@ -1,16 +1,13 @@
 """Collection jobs: landed envelopes -> stored tables, and the checks around them.
 
-``run_collection`` is the daily job on a live store. It keeps watchlisted envelopes, parses
-each body once into a parsed-observation log (written out, which also cuts the lineage), and
-from that log upserts repositories, merges the date partitions of snapshots and contributors,
-appends releases and writes the run report. Only the dates present in the batch are
-rewritten.
-
-The functions taking ``(spark, base_dir)`` treat the tables under ``base_dir`` as a
-read-only store and write the collected tables as a new store under the session's shared
-work folder. Since every table is written anew there, ``collect_into_new_store`` applies
-the conflict rules while writing each table once, instead of copying the store and then
-merging into the copy.
+``run_collection`` is the daily job. It takes watchlisted envelopes whose bodies were parsed once
+into a written log, upserts repositories, merges the dates of the batch into snapshots and
+contributors, adds releases and the run report, and publishes all of it at once. Its cost follows
+the batch, not the history.
+
+The functions taking ``(spark, base_dir)`` leave the tables under ``base_dir`` as they are: they
+open a store on top of them under the session's shared work folder, which holds only what the run
+has written.
 """
 
 from __future__ import annotations
@@ -43,77 +40,68 @@ def incoming_releases(parsed: DataFrame) -> DataFrame:
     return ingest.release_rows(parsed).drop("position")
 
 
-def bootstrap_store(spark: SparkSession, t: Tables, root: str,
-                    tables: tuple[str, ...] = ("repositories", "repo_snapshots", "releases",
-                                               "contributors")) -> TableStore:
-    """A store under ``root`` holding the stored tables of ``t`` (snapshot and named
-    contributor repeats collapsed, as the store's keys require)."""
-    store = TableStore(spark, root)
-    if "repositories" in tables:
-        store.create("repositories", t.repositories)
-    if "repo_snapshots" in tables:
-        store.create("repo_snapshots", merge.merge_snapshots(t.snapshots))
-    if "releases" in tables:
-        store.create("releases", t.releases)
-    if "contributors" in tables:
-        store.create("contributors", merge.merge_contributors(t.contributors))
-    return store
+def store_over(spark: SparkSession, t: Tables, root: str) -> TableStore:
+    """A store under ``root`` on top of the tables of ``t`` (snapshot and named contributor
+    repeats collapsed, as the store's keys require)."""
+    return TableStore(spark, root, base={
+        "repositories": t.repositories,
+        "repo_snapshots": merge.merge_snapshots(t.snapshots),
+        "releases": t.releases,
+        "contributors": merge.merge_contributors(t.contributors)})
 
 
-def run_collection(parsed: DataFrame, store: TableStore, report_path: str) -> DataFrame:
-    """Apply one batch of parsed envelopes to ``store`` and write the run report.
+def run_collection(parsed: DataFrame, store: TableStore, run: str) -> DataFrame:
+    """Apply one batch of parsed envelopes to ``store`` and return the run report.
 
     Stages that succeeded before an envelope's first failure are stored; later ones are not.
+    All tables change at once. A ``run`` that the store has already published isn't applied again,
+    so a job that died at any point can simply be repeated.
     """
-    repos = ingest.repository_rows(parsed)
-    store.replace("repositories", merge.merge_repositories(store.repositories(), repos))
-    store.merge_partitions("repo_snapshots", ingest.snapshot_rows(parsed), merge.merge_snapshots)
-    store.append("releases", incoming_releases(parsed))
-    store.merge_partitions("contributors", ingest.contributor_rows(parsed),
-                           merge.merge_contributors)
-    ingest.run_report(parsed).write.parquet(report_path)
-    return parsed.sparkSession.read.parquet(report_path)
-
-
-def collect_into_new_store(parsed: DataFrame, t: Tables, root: str,
-                           report_path: str) -> tuple[TableStore, DataFrame]:
-    """Write the stored tables of ``t`` with one batch of parsed envelopes applied, as a new
-    store under ``root``, and the run report. Each table is written once, under the same
-    rules as ``run_collection``: repositories and snapshots upserted, releases appended,
-    contributors upserted (anonymous rows added)."""
-    store = TableStore(parsed.sparkSession, root)
-    store.create("repositories",
-                 merge.merge_repositories(t.repositories, ingest.repository_rows(parsed)))
-    store.create("repo_snapshots", merge.merge_snapshots(t.snapshots, ingest.snapshot_rows(parsed)))
-    store.create("releases", t.releases.unionByName(incoming_releases(parsed)))
-    store.create("contributors",
-                 merge.merge_contributors(t.contributors, ingest.contributor_rows(parsed)))
-    ingest.run_report(parsed).write.parquet(report_path)
-    return store, parsed.sparkSession.read.parquet(report_path)
+    if f"run={run}" not in store.parts("run_reports"):
+        store.publish(
+            store.write_whole("repositories", merge.merge_repositories(
+                store.repositories(), ingest.repository_rows(parsed))),
+            store.write_merged("repo_snapshots", ingest.snapshot_rows(parsed),
+                               merge.merge_snapshots),
+            store.write_run("releases", incoming_releases(parsed), run),
+            store.write_merged("contributors", ingest.contributor_rows(parsed),
+                               merge.merge_contributors),
+            store.write_run("run_reports", ingest.run_report(parsed), run))
+    return store.read_run("run_reports", run)
+
+
+def _opened(spark: SparkSession, base_dir: str, job: str) -> tuple[str, DataFrame, TableStore]:
+    """A new folder for ``job`` with the parsed log of the landed envelopes and a store."""
+    t = Tables(spark, base_dir)
+    out = job_dir(spark, job)
+    parsed = write_parsed_log(parse_watchlisted(t.envelopes, t.watchlist), f"{out}/parsed")
+    return out, parsed, store_over(spark, t, f"{out}/store")
 
 
 def collection_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Collect the landed envelopes of ``base_dir`` into a new version of its stored tables
-    and return the run report."""
-    t = Tables(spark, base_dir)
-    out = job_dir(spark, "collection_run")
-    parsed = write_parsed_log(parse_watchlisted(t.envelopes, t.watchlist), f"{out}/parsed")
-    return collect_into_new_store(parsed, t, f"{out}/store", f"{out}/report")[1]
+    """Collect the landed envelopes of ``base_dir`` into a store on top of its tables and return
+    the run report."""
+    _, parsed, store = _opened(spark, base_dir, "collection_run")
+    return run_collection(parsed, store, "landed")
 
 
 def daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Collect, then publish the trend table, the experiment result and the leaderboard."""
-    t = Tables(spark, base_dir)
-    out = job_dir(spark, "daily_refresh")
-    parsed = write_parsed_log(parse_watchlisted(t.envelopes, t.watchlist), f"{out}/parsed")
-    store, _ = collect_into_new_store(parsed, t, f"{out}/store", f"{out}/report")
+    out, parsed, store = _opened(spark, base_dir, "daily_refresh")
+    run_collection(parsed, store, "landed")
+    return publish_results(store, out)
+
+
+def publish_results(store: TableStore, out: str) -> DataFrame:
+    """Write the trend table, the experiment result and the leaderboard of ``store`` under
+    ``out`` and return the leaderboard."""
     repos, snaps = store.repositories(), store.snapshots()
     growth.adoption_metrics(snaps, repos).write.parquet(f"{out}/adoption_metrics")
     X.test_record(X.arm_statistics(X.impact_sample(store.releases(), snaps))) \
         .write.parquet(f"{out}/release_notes_test")
     leaderboard.top_repos_summary(repos, snaps, store.contributors(), ordered=False) \
         .write.parquet(f"{out}/leaderboard")
-    board = spark.read.parquet(f"{out}/leaderboard")
+    board = store.spark.read.parquet(f"{out}/leaderboard")
     return board.orderBy(F.desc_nulls_first("penetration_score"), "full_name")
 
 
@@ -176,48 +164,36 @@ def repository_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_repositories(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    store = bootstrap_store(spark, t, f"{job_dir(spark, 'upsert_repositories')}/store",
-                            ("repositories",))
-    incoming = ingest.repository_rows(parse_watchlisted(t.envelopes, t.watchlist))
-    store.replace("repositories", merge.merge_repositories(store.repositories(), incoming))
+    _, parsed, store = _opened(spark, base_dir, "upsert_repositories")
+    store.publish(store.write_whole("repositories", merge.merge_repositories(
+        store.repositories(), ingest.repository_rows(parsed))))
     return store.repositories()
 
 
 def upsert_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    store = bootstrap_store(spark, t, f"{job_dir(spark, 'upsert_snapshots')}/store",
-                            ("repo_snapshots",))
-    incoming = ingest.snapshot_rows(parse_watchlisted(t.envelopes, t.watchlist))
-    store.merge_partitions("repo_snapshots", incoming, merge.merge_snapshots)
+    _, parsed, store = _opened(spark, base_dir, "upsert_snapshots")
+    store.publish(store.write_merged("repo_snapshots", ingest.snapshot_rows(parsed),
+                                     merge.merge_snapshots))
     return store.snapshots()
 
 
 def append_releases(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    store = bootstrap_store(spark, t, f"{job_dir(spark, 'append_releases')}/store",
-                            ("releases",))
-    store.append("releases", incoming_releases(parse_watchlisted(t.envelopes, t.watchlist)))
+    _, parsed, store = _opened(spark, base_dir, "append_releases")
+    store.publish(store.write_run("releases", incoming_releases(parsed), "landed"))
     return store.releases()
 
 
 def append_releases_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    out = job_dir(spark, "append_releases_deduped")
-    store = bootstrap_store(spark, t, f"{out}/store", ("releases",))
-    incoming = incoming_releases(parse_watchlisted(t.envelopes, t.watchlist))
-    new = merge.new_releases(store.releases(), incoming)
-    new.write.parquet(f"{out}/new_releases")
-    store.append("releases", spark.read.parquet(f"{out}/new_releases"))
+    _, parsed, store = _opened(spark, base_dir, "append_releases_deduped")
+    new = merge.new_releases(store.releases(), incoming_releases(parsed))
+    store.publish(store.write_run("releases", new, "landed"))
     return store.releases()
 
 
 def upsert_contributors(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    store = bootstrap_store(spark, t, f"{job_dir(spark, 'upsert_contributors')}/store",
-                            ("contributors",))
-    incoming = ingest.contributor_rows(parse_watchlisted(t.envelopes, t.watchlist))
-    store.merge_partitions("contributors", incoming, merge.merge_contributors)
+    _, parsed, store = _opened(spark, base_dir, "upsert_contributors")
+    store.publish(store.write_merged("contributors", ingest.contributor_rows(parsed),
+                                     merge.merge_contributors))
     return store.contributors()
 
 

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from repo_pulse.operators import growth, leaderboard
 from repo_pulse.plans.inputs import Tables
-from repo_pulse.sources.catalog import create_store_tables, insert_rows, register_growth_view
-from repo_pulse.sources.workspace import job_dir
+from repo_pulse.sources.catalog import register_growth_view
 
 
 def weekly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -18,19 +15,15 @@ def weekly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalog_growth_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the stored tables into typed catalog tables and read the growth view from them.
+    """Name the stored tables in the session's catalog and read the growth view from them.
 
-    The tables are created in a new database under the shared work folder, filled with the
-    stored rows of ``base_dir`` and queried through the registered ``weekly_growth`` view.
+    Nothing is copied: ``repositories``, ``repo_snapshots`` and ``weekly_growth`` are temporary
+    views over the files of ``base_dir``.
     """
     t = Tables(spark, base_dir)
-    database = f"repo_pulse_{uuid.uuid4().hex[:16]}"
-    create_store_tables(spark, database, f"{job_dir(spark, 'catalog')}/{database}")
-    insert_rows(spark, database, "repositories", t.repositories)
-    insert_rows(spark, database, "repo_snapshots", t.snapshots)
-    insert_rows(spark, database, "releases", t.releases)
-    insert_rows(spark, database, "contributors", t.contributors)
-    return register_growth_view(spark, database)
+    t.repositories.createOrReplaceTempView("repositories")
+    t.snapshots.createOrReplaceTempView("repo_snapshots")
+    return register_growth_view(spark)
 
 
 def adoption_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

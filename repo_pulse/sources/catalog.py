@@ -96,13 +96,15 @@ def insert_rows(spark: SparkSession, database: str, table: str, rows: DataFrame)
         spark.catalog.dropTempView(view)
 
 
-def register_growth_view(spark: SparkSession, database: str,
+def register_growth_view(spark: SparkSession, database: str | None = None,
                          view: str = "weekly_growth") -> DataFrame:
     """Register the growth view over the catalog tables as temporary view ``view``.
 
-    The view stays lazy: every query of it reads the tables as they are at that time.
+    Without a ``database``, the tables are found by the session's own rules, temporary views
+    first. The view stays lazy: every query of it reads the tables as they are at that time.
     """
-    df = growth.weekly_growth(spark.table(f"{_name(database)}.repo_snapshots"),
-                              spark.table(f"{_name(database)}.repositories"))
+    prefix = f"{_name(database)}." if database else ""
+    df = growth.weekly_growth(spark.table(f"{prefix}repo_snapshots"),
+                              spark.table(f"{prefix}repositories"))
     df.createOrReplaceTempView(view)
     return spark.table(view)

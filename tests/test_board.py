@@ -8,10 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck_for
+from conftest import assert_same_rows, data_dir, duck_for, norm_rows
 from repo_pulse.operators import leaderboard as L
 from repo_pulse.operators.ranking import rank_desc
-from repo_pulse.plans import board, trends
+from repo_pulse.plans import board, releases, trends
 
 CASES = [
     ("top_repos_summary", board.TOP_REPOS_SUMMARY_SQL),
@@ -52,13 +52,18 @@ def test_selected_trends_are_the_default_names(spark):
 def test_chart_series_parts(spark):
     folder = data_dir("sf0.01")
     rows = board.chart_series(spark, folder).collect()
-    charts = {r.chart for r in rows}
-    assert charts <= {"score_by_repository", "stars_over_time", "momentum_over_time", "arm_means"}
-    n_summary = board.top_repos_summary(spark, folder).count()
-    assert sum(r.chart == "score_by_repository" for r in rows) == n_summary
-    n_sel = board.selected_trends(spark, folder).count()
-    assert sum(r.chart == "stars_over_time" for r in rows) == n_sel
-    assert all(len(r.x) == 10 for r in rows if r.chart == "stars_over_time")
+    want = [("score_by_repository", r.language, r.full_name, r.penetration_score)
+            for r in board.top_repos_summary(spark, folder).collect()]
+    for r in board.selected_trends(spark, folder).collect():
+        day = r.snapshot_date.isoformat()
+        want += [("stars_over_time", r.full_name, day, r.stars),
+                 ("momentum_over_time", r.full_name, day, r.star_momentum)]
+    record = releases.release_notes_test(spark, folder).first()
+    if record.error is None:
+        want += [("arm_means", "A", record.group_a_label, float(record.group_a_mean)),
+                 ("arm_means", "B", record.group_b_label, float(record.group_b_mean))]
+    as_double = lambda row: (*row[:3], None if row[3] is None else float(row[3]))
+    assert norm_rows(map(tuple, rows)) == norm_rows(map(as_double, want))
 
 
 def test_leaderboard_case(spark):

@@ -1,5 +1,6 @@
 """Collection jobs against a row-at-a-time Python model of parsing and of the merges."""
 
+import glob
 import re
 import tempfile
 from collections import Counter
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 import brute_ingest as B
 from conftest import assert_same_rows, data_dir, norm_rows
 from repo_pulse.functions import jsonfields as J
+from repo_pulse.operators import ingest
 from repo_pulse.plans import collection as C
 from repo_pulse.plans.inputs import Tables
 from repo_pulse.sources.envelopes import read_envelopes, read_watchlist
@@ -207,18 +209,70 @@ def test_daily_refresh_is_leaderboard_of_merged_tables(spark):
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
 
 
-def test_new_store_equals_incremental_merge(spark):
-    folder = data_dir("odd")
-    t = Tables(spark, folder)
+@pytest.fixture(scope="module")
+def parsed_log(spark):
+    t = Tables(spark, data_dir("odd"))
+    root = tempfile.mkdtemp(prefix="run-parsed-")
+    return C.write_parsed_log(C.parse_watchlisted(t.envelopes, t.watchlist), f"{root}/parsed")
+
+
+@pytest.fixture()
+def collected(spark, parsed_log):
     root = tempfile.mkdtemp(prefix="run-stores-")
-    parsed = C.write_parsed_log(C.parse_watchlisted(t.envelopes, t.watchlist), f"{root}/parsed")
-    fresh, fresh_report = C.collect_into_new_store(parsed, t, f"{root}/fresh", f"{root}/r1")
-    merged = C.bootstrap_store(spark, t, f"{root}/merged")
-    merged_report = C.run_collection(parsed, merged, f"{root}/r2")
-    assert norm_rows(fresh_report.collect()) == norm_rows(merged_report.collect())
-    for read in ("repositories", "snapshots", "releases", "contributors"):
-        a, b = getattr(fresh, read)(), getattr(merged, read)()
-        assert norm_rows(a.collect()) == norm_rows(b.select(*a.columns).collect()), read
+    return parsed_log, C.store_over(spark, Tables(spark, data_dir("odd")), f"{root}/store")
+
+
+def _contents(store):
+    return {name: norm_rows(map(tuple, getattr(store, name)().collect()))
+            for name in ("repositories", "snapshots", "releases", "contributors")}
+
+
+def test_a_run_writes_only_the_dates_of_its_batch(spark, collected):
+    parsed, store = collected
+    C.run_collection(parsed, store, "day")
+    dates = {str(r[0]) for r in ingest.snapshot_rows(parsed).select("snapshot_date").distinct().collect()}
+    assert {p.removeprefix("snapshot_date=") for p in store.parts("repo_snapshots")} == dates
+    written = glob.glob(f"{store.root}/repo_snapshots/*/snapshot_date=*")
+    assert len(written) == len(dates)
+    assert len(dates) < store.snapshots().select("snapshot_date").distinct().count()
+
+
+def test_a_repeated_run_changes_nothing(spark, collected):
+    parsed, store = collected
+    first = C.run_collection(parsed, store, "day").collect()
+    before = _contents(store)
+    assert norm_rows(C.run_collection(parsed, store, "day").collect()) == norm_rows(first)
+    assert _contents(store) == before
+
+
+def test_a_run_that_dies_before_publishing_leaves_the_store_intact(spark, collected, monkeypatch):
+    parsed, store = collected
+    before = _contents(store)
+
+    def stop(*changes):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            C.run_collection(parsed, store, "day")
+    assert _contents(store) == before
+    C.run_collection(parsed, store, "day")
+    other = C.store_over(spark, Tables(spark, data_dir("odd")), f"{store.root}-clean")
+    C.run_collection(parsed, other, "day")
+    assert _contents(store) == _contents(other) != before
+
+
+def test_published_results_follow_the_collected_tables(spark, collected, tmp_path):
+    parsed, store = collected
+    C.run_collection(parsed, store, "day")
+    C.publish_results(store, str(tmp_path))
+    names = {r.repo_id: r.full_name for r in store.repositories().collect()}
+    want = Counter((names[r.repo_id], r.snapshot_date, r.stars)
+                   for r in store.snapshots().collect() if r.repo_id in names)
+    trend = spark.read.parquet(f"{tmp_path}/adoption_metrics")
+    assert Counter((r.full_name, r.snapshot_date, r.stars) for r in trend.collect()) == want
+    assert spark.read.parquet(f"{tmp_path}/release_notes_test").count() == 1
 
 
 def test_only_whole_json_counts_and_only_up_to_the_page(spark):

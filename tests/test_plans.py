@@ -119,3 +119,25 @@ def test_leaderboard_scans_prune_columns(spark):
     assert schemas
     # The snapshot scan reads no watchers, the repository scan no description.
     assert all("watchers" not in s and "description" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("job", [board.headline_figures, board.language_summary])
+def test_board_figures_do_not_read_contributors(spark, job):
+    assert "contributors" not in _plan(spark, job)
+
+
+def test_selection_comes_before_the_trend_windows(spark):
+    todo, above = [board.selected_trends(spark, data_dir("sf0.001"))._jdf.queryExecution().sparkPlan()], []
+    while todo:
+        node = todo.pop()
+        if "Join" in node.nodeName() and "LeftSemi" in node.simpleString(1000):
+            above.append(node)
+        if node.nodeName() == "Window" and not node.partitionSpec().isEmpty():
+            assert not above
+        todo.extend(node.children().apply(i) for i in range(node.children().size()))
+    assert above
+
+
+def test_momentum_shuffles_snapshots_once_for_both_windows(spark):
+    plan = _plan(spark, trends.momentum_leaders)
+    assert not re.search(r"Exchange hashpartitioning\(full_name#\d+, repo_id#", plan)
