@@ -48,6 +48,11 @@ RULES = (
 )
 
 
+def text_hash(text: Column) -> Column:
+    """The ``blob`` of a text; a null text counts as empty."""
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
 def _matches(text: Column, rule: Rule, wanted: Column) -> Column:
     """Gaps and matches of a rule in order; null where the rule isn't wanted or never matches."""
     pattern = F.lit(rule.pattern)
@@ -68,7 +73,9 @@ def scan_texts(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         F.struct(F.lit(i).alias("kind"),
                  _matches(F.col("text"), rule, F.array_contains("todo", rule.label)).alias("parts"))
         for i, rule in enumerate(rules)]).alias("rules"))
+    # Rows with the same text have equal parts: positions are sums, so only one of them may count.
     parts = (found.select("blob", F.inline("rules")).where("parts IS NOT NULL")
+             .dropDuplicates(["blob", "kind"])
              .select("blob", "kind", F.posexplode("parts").alias("at", "part"))
              .select("blob", "kind", "at", "part.*"))
     so_far = Window.partitionBy("blob", "kind").orderBy("at")
@@ -84,10 +91,12 @@ def update_ledger(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     ``ledger`` is a folder that this function adds a batch to; it may not exist yet.
     """
     spark = docs.sparkSession
-    text = F.coalesce("text", F.lit(""))
-    paths = materialize(docs.select("doc_id", F.sha2(text, 256).alias("blob")), "secret-paths")
+    paths = materialize(docs.select("doc_id", text_hash(F.col("text")).alias("blob")), "secret-paths")
     labels = F.array(*[F.lit(r.label) for r in rules])
-    fresh = paths.groupBy("blob").agg(F.min("doc_id").alias("doc_id"))
+    # One document stands for all that carry a text. Its hashed id is never null, and it spreads
+    # the copies of a common text over the tasks of the join below.
+    carrier = F.xxhash64("doc_id").alias("carrier")
+    fresh = paths.groupBy("blob").agg(F.min(carrier).alias("carrier"))
     known = _read(spark, ledger)
     if known is None:
         fresh = fresh.withColumn("todo", labels)
@@ -97,9 +106,8 @@ def update_ledger(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
             "todo", F.array_except(labels, F.coalesce("done", F.array()))).drop("done")
         fresh = fresh.where(F.size("todo") > 0)
     fresh = materialize(fresh, "secret-fresh")
-    # Repeated rows of a document may hold several texts: the hash picks the right one.
-    texts = (docs.select("doc_id", text.alias("text")).join(fresh, "doc_id")
-             .where(F.sha2("text", 256) == F.col("blob")))
+    texts = docs.select(text_hash(F.col("text")).alias("blob"), carrier,
+                        F.coalesce("text", F.lit("")).alias("text")).join(fresh, ["blob", "carrier"])
     spans = scan_texts(texts, rules).groupBy("blob").agg(
         F.sort_array(F.collect_set(F.struct("start", "kind", "end"))).alias("spans"))
     batch = fresh.join(spans, "blob", "left").select(

@@ -19,3 +19,11 @@ def test_packed_sequences_hold_their_tokens(spark):
         want = plain.encode(text or "", add_special_tokens=False).ids + [1]
         assert np.frombuffer(b"".join(ids for _, ids in own), "<u4").tolist() == want
     assert all(r.ids_crc32 == zlib.crc32(r.ids) and len(r.ids) == 4 * r.length for r in rows)
+
+
+def test_secrets_are_replaced_in_repeated_rows_and_without_ids(spark):
+    # Made-up credentials, for this test only.
+    rows = [(1, "a passwd=aaaaaaaa"), (1, "a passwd=aaaaaaaa"), (1, "clean"), (None, "token=bbbbbbbb b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = [r.text for r in corpus_pipeline.without_secrets(spark, docs, "").collect()]
+    assert sorted(texts) == ["[secret] b", "a [secret]", "a [secret]", "clean"]
