@@ -39,12 +39,24 @@ class Rule:
         return f"{self.name}:{self.version}"
 
 
+# A private key from its BEGIN line through its END line. Where that is missing, the key ends with
+# its header lines and encoded lines; only the last ones may be short. Possessive loops keep the
+# matcher's stack flat on long keys. Line ends may be escaped, as in JSON.
+_KIND = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_GAP = r"(?:\s|\\[nr])++"
+_LINE_END = r"(?:\r?\n|\\r\\n|\\n)"
+PRIVATE_KEY = (
+    rf"-----BEGIN {_KIND}(?:(?:(?!-----)[\s\S])*+-----END {_KIND}"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\r\n\\]*+)*+"
+    rf"(?:(?:{_GAP}[A-Za-z0-9+/=]{{16,}}+)++"
+    rf"(?:{_LINE_END}[A-Za-z0-9+/=]++(?=\x20*+(?:[\r\n\\\"']|\z))){{0,2}}+)?+)")
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
                    r"([A-Za-z0-9+/_.=-]+)", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 1),
+    Rule("private_key", PRIVATE_KEY, 0, 1, version=2),
 )
 
 
