@@ -6,10 +6,11 @@
    first linked to its head rather than to each other. The head is the class that meets most
    others over all buckets, such as the text that the others were copied from. Register
    estimates drop unlikely pairs; the full sets of the others decide.
-3. Classes of a bucket that are still in different components can only be linked if they are more
-   alike than each is to the head, so they share something that the head lacks. Those that have
-   a register in common which differs from the head's are compared with each other. This finds
-   copies of copies without comparing all copies of a text.
+3. Copies of copies can be linked with each other though not with the head. Classes near a head
+   are compared by what they differ in from it, which is small: all those outside the head's
+   component with all others, in blocks that are spread over tasks. A class far from the head can
+   only resemble another if they have a register in common which differs from the head's, so
+   it is compared with those.
 4. Connected components name each document's group by its smallest ``doc_id``.
 """
 
@@ -31,6 +32,8 @@ SLICE_BYTES = 8 << 20
 BANDS, BAND_BYTES = 32, 8
 # Estimates stray by 0.035 (one standard deviation) at a similarity of 0.8.
 SLACK = 0.13
+# Differences that one side of a comparison of blocks holds, in bytes and in classes.
+BLOCK_BYTES, BLOCK_CLASSES = 4 << 20, 2048
 
 
 def sketch(docs: DataFrame, words: int) -> DataFrame:
@@ -49,8 +52,9 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
         measure, "doc_id long, n_shingles long, digest binary, registers binary")
 
 
-def _likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of classes whose registers and set sizes allow the threshold."""
+def _likely(pairs: DataFrame, classes: DataFrame, threshold: float, least: float) -> DataFrame:
+    """Pairs of classes whose registers allow the threshold and whose set sizes differ at most by
+    the factor ``least``."""
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16)
@@ -60,31 +64,35 @@ def _likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame
 
     side = lambda n: classes.select(F.col("class").alias(n), F.col("registers").alias(f"r{n}"),
                                     F.col("n_shingles").alias(f"n{n}"))
-    sized = F.least("na", "nb") >= threshold * F.greatest("na", "nb") - 1e-9
+    sized = F.least("na", "nb") >= least * F.greatest("na", "nb") - 1e-9
     return (pairs.join(side("a"), "a").join(side("b"), "b").where(sized)
             .select("a", "b", "ra", "rb").mapInArrow(estimate, "a long, b long"))
 
 
-def _novelties(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """``class, component, novelty``: a key for each register in which a class differs from its head."""
+def _novelties(members: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """``class, component, near, novelty``: a key for each register in which a class differs from its
+    head, and whether the registers allow that the two are linked."""
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, top = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16)
                         .reshape(batch.num_rows, -1) for c in ("own", "top"))
+            near = similarity(own, top) >= threshold - SLACK
             row, place = np.nonzero(own != top)
             value = own[row, place].astype(np.int64) << 8 | place
             picked = batch.select(["class", "component", "head"]).take(pa.array(row))
-            yield picked.append_column("value", pa.array(value))
+            yield picked.append_column("near", pa.array(near[row])).append_column(
+                "value", pa.array(value))
 
     side = lambda key, name: classes.select(F.col("class").alias(key), F.col("registers").alias(name))
     return (members.join(side("class", "own"), "class").join(side("head", "top"), "head")
             .select("class", "component", "head", "own", "top")
-            .mapInArrow(differ, "class long, component long, head long, value long")
-            .select("class", "component", F.xxhash64("head", "value").alias("novelty")))
+            .mapInArrow(differ, "class long, component long, head long, near boolean, value long")
+            .select("class", "component", "near", F.xxhash64("head", "value").alias("novelty")))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs whose full sets share at least ``percent`` % of their union."""
+def _compared(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``a, b, linked, size, difference``: whether the full sets of a pair share at least ``percent`` %
+    of their union, the size of the first set and the hashes that only one of the two holds."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch, "text", SLICE_BYTES):
@@ -95,12 +103,18 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("sa"), batch.column("sb")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for part in byte_slices(batch, "sa", SLICE_BYTES):
+                linked, sizes, differences = [], [], []
+                for x, y in zip(part.column("sa"), part.column("sb")):
+                    x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                    apart = np.setxor1d(x, y, assume_unique=True)
+                    linked.append(_alike(len(x) + len(y), len(apart), percent))
+                    sizes.append(len(x))
+                    differences.append(apart.tobytes())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("a"), part.column("b"), pa.array(linked, pa.bool_()),
+                     pa.array(sizes, pa.int64()), pa.array(differences, pa.binary())],
+                    names=["a", "b", "linked", "size", "difference"])
 
     needed = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(),
                          "near-needed")
@@ -108,7 +122,75 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
                        .mapInArrow(build, "id long, shingles binary"), "near-sets")
     side = lambda n: sets.select(F.col("id").alias(n), F.col("shingles").alias(f"s{n}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb")
-            .mapInArrow(compare, "a long, b long"))
+            .mapInArrow(compare, "a long, b long, linked boolean, size long, difference binary"))
+
+
+def _alike(sizes, apart, percent: int):
+    """Whether two sets with ``sizes`` elements in sum, ``apart`` of them in only one set, share
+    ``percent`` % of their union."""
+    return 100 * (sizes - apart) >= percent * (sizes + apart)
+
+
+def _links_in_block(left: list[tuple], right: list[tuple], percent: int) -> tuple[list, list]:
+    """Linked pairs between two lists of ``class, component, size, difference`` under one head.
+
+    Two sets differ in what exactly one of them has apart from the head, so the differences alone
+    give the exact similarity.
+    """
+    names, components, sizes = (np.array([x[i] for x in left], np.int64) for i in range(3))
+    sets = [np.frombuffer(x[3], np.uint64) for x in left]
+    lengths = np.array([len(x) for x in sets], np.int64)
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], np.repeat(np.arange(len(left)), lengths)[order]
+    a, b = [], []
+    for name, component, size, difference in right:
+        own = np.frombuffer(difference, np.uint64)
+        low, high = (np.searchsorted(values, own, side) for side in ("left", "right"))
+        found = high - low
+        at = np.repeat(low - np.cumsum(found) + found, found) + np.arange(found.sum())
+        shared = np.bincount(owners[at], minlength=len(left))
+        hit = names[_alike(sizes + size, lengths + len(own) - 2 * shared, percent)
+                    & (components != component)]
+        a += hit.tolist()
+        b += [name] * len(hit)
+    return a, b
+
+
+def _links_near_heads(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between classes compared with the same head that are in different components.
+
+    One of the two is always outside the head's component. Every block of such classes meets
+    every block of all classes near the head in a group of its own.
+    """
+    named = lambda key, name: groups.select(F.col("node").alias(key), F.col("component").alias(name))
+    members = (compared.withColumnsRenamed({"a": "class", "b": "head"})
+               .join(named("class", "own"), "class", "left").join(named("head", "top"), "head", "left")
+               .select("head", "class", F.coalesce("own", "class").alias("component"), "size",
+                       "difference", (F.coalesce("own", "class") != F.coalesce("top", "head"))
+                       .alias("outside")))
+    def blocks(rows):
+        held = F.sum(F.when(rows, F.octet_length("difference")))
+        return F.greatest(F.ceil(held / BLOCK_BYTES), F.ceil(F.count_if(rows) / BLOCK_CLASSES))
+
+    heads = members.groupBy("head").agg(
+        blocks(F.lit(True)).cast("int").alias("lefts"), blocks(F.col("outside")).cast("int").alias("rights"),
+        F.count("*").alias("n")).where("rights > 0 AND n > 1").drop("n")
+    members = members.join(heads, "head")
+    dealt = lambda n: F.pmod(F.xxhash64("class"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["head", "class", "component", "size", "difference"]
+    sides = members.select(*columns, F.lit(True).alias("first"), dealt("lefts").alias("left"),
+                           every("rights").alias("right")).union(
+        members.where("outside").select(*columns, F.lit(False), every("lefts"), dealt("rights")))
+
+    def compare(block: pa.Table) -> pa.Table:
+        rows = list(zip(*(block.column(c).to_pylist() for c in (*columns[1:], "first"))))
+        left, right = ([r[:4] for r in rows if r[4] == side] for side in (True, False))
+        a, b = _links_in_block(left, right, percent) if left and right else ([], [])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return sides.groupBy("head", "left", "right").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -137,25 +219,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     buckets = materialize(buckets.join(heads, "bucket").select("bucket", "class", "head"),
                           "near-heads")
     pairs = buckets.where("class <> head").select(
-        F.least("class", "head").alias("a"), F.greatest("class", "head").alias("b")).distinct()
-    links = _confirmed(materialize(_likely(pairs, classes, threshold), "near-pairs"),
-                       docs, words, percent)
-    groups = materialize(connected_components(links), "near-groups")
+        F.col("class").alias("a"), F.col("head").alias("b")).distinct()
+    # Sizes don't matter yet: a class too small for a link with the head may have one with a copy.
+    compared = materialize(_compared(
+        materialize(_likely(pairs, classes, threshold, 0.0), "near-pairs"), docs, words, percent),
+        "near-compared")
+    groups = materialize(connected_components(compared.where("linked").select("a", "b")), "near-groups")
+    close = materialize(_links_near_heads(compared, groups, percent), "near-blocks")
     placed = buckets.join(groups, F.col("class") == F.col("node"), "left").select(
         "bucket", "class", "head", F.coalesce("component", "class").alias("component"))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("low"),
                                          F.max("component").alias("high")).where("low < high")
     novel = materialize(_novelties(placed.join(apart, "bucket").select(
-        "class", "head", "component").distinct(), classes), "near-novelties")
-    x, y = novel.alias("x"), novel.alias("y")
+        "class", "head", "component").distinct(), classes, threshold), "near-novelties")
+    x, y = novel.where("NOT near").alias("x"), novel.alias("y")
     pairs = x.join(y, (F.col("x.novelty") == F.col("y.novelty"))
-                   & (F.col("x.class") < F.col("y.class"))
                    & (F.col("x.component") != F.col("y.component"))).select(
-        F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-    links = _confirmed(materialize(_likely(pairs, classes, threshold), "near-pairs"),
-                       docs, words, percent)
+        F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
+    links = _compared(materialize(_likely(pairs, classes, threshold, threshold), "near-pairs"),
+                      docs, words, percent).where("linked").select("a", "b")
     groups = materialize(connected_components(
-        links.union(groups.select("node", "component"))), "near-groups")
+        links.union(close).union(groups.select("node", "component"))), "near-groups")
     named = classes.join(groups, F.col("class") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "class").alias("component_id"))
     named = materialize(named, "near-named")
