@@ -27,3 +27,12 @@ def test_secrets_are_replaced_in_repeated_rows_and_without_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     texts = [r.text for r in corpus_pipeline.without_secrets(spark, docs, "").collect()]
     assert sorted(texts) == ["[secret] b", "a [secret]", "a [secret]", "clean"]
+
+
+def test_only_near_duplicates_are_dropped(spark):
+    text = [" ".join(f"t{n}w{i}" for i in range(60)) for n in range(5)]
+    rows = [(7, text[0]), (3, text[0] + " more"), (None, text[0]), (5, text[1]), (5, text[2]), (5, text[2]),
+            (None, text[3]), (None, text[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[i] for i in (1, 3, 4, 6, 7)], key=str)
