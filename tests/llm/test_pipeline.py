@@ -6,7 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from repo_pulse.llm import tokens
+from repo_pulse.llm import packing, queries, tokens
 
 
 def test_packed_sequences_hold_their_tokens(spark):
@@ -36,3 +36,12 @@ def test_only_near_duplicates_are_dropped(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([rows[i] for i in (1, 3, 4, 6, 7)], key=str)
+
+
+def test_packed_documents_are_packed_with_their_ids(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "one two")], "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    packed, pack = [], packing.pack
+    monkeypatch.setattr(packing, "pack", lambda pieces: packed.append(pieces.columns) or pack(pieces))
+    row = queries.packed_documents(spark, str(tmp_path)).first()
+    assert "ids" in packed[0] and (row.doc_id, row.offset) == (1, 0)
