@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck_for, norm_rows
+from comparisons import assert_same_rows, data_dir, duck_for, norm_rows
 from repo_pulse.operators import leaderboard as L
 from repo_pulse.operators.ranking import rank_desc
 from repo_pulse.plans import board, releases, trends

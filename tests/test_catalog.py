@@ -5,7 +5,7 @@ import os
 import tempfile
 
 from brute_trends import growth_rows
-from conftest import data_dir, norm_rows, norm_rows
+from comparisons import data_dir, norm_rows
 from repo_pulse.plans import trends
 from repo_pulse.plans.inputs import Tables
 from repo_pulse.sources.catalog import create_store_tables, insert_rows, register_growth_view

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute_ingest as B
-from conftest import assert_same_rows, data_dir, norm_rows
+from comparisons import assert_same_rows, data_dir, norm_rows
 from repo_pulse.functions import jsonfields as J
 from repo_pulse.operators import ingest
 from repo_pulse.plans import collection as C

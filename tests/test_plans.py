@@ -10,7 +10,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from comparisons import data_dir
 from repo_pulse.plans import board, collection, people, releases, trends
 
 JOBS = {

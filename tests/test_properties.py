@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import norm_rows
+from comparisons import norm_rows
 from repo_pulse.functions import ttest
 from repo_pulse.operators import growth, merge
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from comparisons import assert_same_rows, data_dir
 from repo_pulse.operators import experiment as X
 from repo_pulse.operators import releases as release_ops
 from repo_pulse.plans import releases

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck_for
+from comparisons import data_dir, duck_for
 from repo_pulse.operators import resampling as RS
 from repo_pulse.plans import releases
 

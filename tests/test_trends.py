@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_trends import growth_rows, trend_rows
-from conftest import assert_same_rows, data_dir, norm_rows
+from comparisons import assert_same_rows, data_dir, norm_rows
 from repo_pulse.operators import growth
 from repo_pulse.plans import trends
 
