@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repo_pulse.llm import (curve_search, mixing, near_dedup, packing, quality_classifier,
+from repo_pulse.llm import (curve_search, line_dedup, mixing, near_dedup, packing, quality_classifier,
                             secret_scan, token_files, token_rollup, warc, weak_rules)
 from repo_pulse.llm.tokens import read_vocabulary
 from repo_pulse.sources import job_dir, table_path
@@ -78,6 +78,12 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, base_dir, "documents"), words=2)
 
 
+def documents_without_shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drop lines that three documents or more share: counts and a digest of what each keeps."""
+    cut = line_dedup.drop_shared_lines(_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, among all others."""
     return curve_search.nearest(_table(spark, base_dir, "embeddings"))
