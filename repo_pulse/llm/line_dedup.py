@@ -159,5 +159,6 @@ def drop_shared_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS,
     counted = docs.drop("n_lines", "n_dropped").withColumns(
         {name: F.lit(0).cast("long") for name in ("n_lines", "n_dropped")})
     return (counted.withColumn("_row", row)
-            .join(materialize(dropped, "dropped-lines").withColumnRenamed("row", "_row"), "_row", "left")
+            .join(materialize(dropped, "dropped-lines").withColumnRenamed("row", "_row").hint("merge"),
+                  "_row", "left")
             .drop("_row").mapInArrow(_cut_lines, counted.schema))
