@@ -8,31 +8,35 @@ of the wrong type shows up as a failed cast instead of silently becoming NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT = {"allowSingleQuotes": "false"}
-
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+MARK = "end of text"
 
-def _only(values: Column) -> Column:
-    """The element of a one-element array; NULL for any other number of elements."""
-    return F.element_at(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, 0))), 1)
 
+def _whole(text: Column, kind: str, mark: str, is_mark: Callable[[Column], Column]) -> Column:
+    """Parse the whole of ``text`` as one JSON value of type ``kind``; NULL if anything follows it.
 
-def _wrapped(text: Column, kind: str) -> Column:
-    """Parse the whole of ``text`` as one JSON value. Spark's parser stops after the first value;
-    inside an array, anything that follows it is an error or a second element."""
-    return _only(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", STRICT))
+    Spark's parser stops after the first value. Here that is an array of the text and a mark after
+    it, so whatever closes the array early, or adds to it, leaves the mark out of second place.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), f"array<{kind}>", STRICT)
+    return F.element_at(F.transform(F.array(pair), lambda v: F.when(
+        (F.size(v) == 2) & is_mark(F.get(v, 1)), F.get(v, 0))), 1)
 
 
 def parse_object(text: Column) -> Column:
     """Parse JSON text into a map; NULL unless the text is one JSON object and nothing else."""
-    return _wrapped(text, "map<string,string>")
+    return _whole(text, "map<string,string>", f'{{"{MARK}":0}}',
+                  lambda v: F.map_contains_key(v, F.lit(MARK)))
 
 
 def parse_array(text: Column) -> Column:
     """The elements of a JSON array as JSON text; NULL unless the text is one array."""
-    return _wrapped(text, "array<string>")
+    return _whole(text, "array<string>", f'["{MARK}"]', lambda v: F.get(v, 0) == MARK)
 
 
 def parse_array_of_objects(text: Column, most: int) -> Column:
@@ -70,10 +74,10 @@ def is_int_or_null(obj: Column, key: str) -> Column:
 def utc_text_to_timestamp(text: Column) -> Column:
     """ISO-8601 UTC text such as ``2024-03-01T23:30:00Z`` as a zone-less timestamp.
 
-    The wall-clock time is kept as written, independent of the session time zone;
-    text that is not a timestamp gives NULL.
+    The wall-clock time is kept as written, independent of the session time zone. Text that is not
+    a timestamp, or lacks the month or the day, gives NULL.
     """
-    return text.try_cast("timestamp_ntz")
+    return F.when(text.rlike(r"^\s*\d+-\d+-\d"), text.try_cast("timestamp_ntz"))
 
 
 def code_points(text: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from repo_pulse.operators import growth, ingest, leaderboard, merge, quality, runs
 from repo_pulse.operators import experiment as X
+from repo_pulse.plans import trend_table
 from repo_pulse.plans.inputs import Tables
 from repo_pulse.schemas import CONTRIBUTOR_PAGE, RELEASE_PAGE
 from repo_pulse.sources.store import TableStore
@@ -54,15 +55,18 @@ def run_collection(parsed: DataFrame, store: TableStore, run: str) -> DataFrame:
     """Apply one batch of parsed envelopes to ``store`` and return the run report.
 
     Stages that succeeded before an envelope's first failure are stored; later ones are not.
-    All tables change at once. A ``run`` that the store has already published isn't applied again,
+    All tables change at once, and with them the trend table if the store has one. A ``run`` that the store has already published isn't applied again,
     so a job that died at any point can simply be repeated.
     """
     if f"run={run}" not in store.parts("run_reports"):
+        repositories = store.write_whole("repositories", merge.merge_repositories(
+            store.repositories(), ingest.repository_rows(parsed)))
+        snapshots = store.write_merged("repo_snapshots", ingest.snapshot_rows(parsed),
+                                       merge.merge_snapshots)
+        trends = (trend_table.refresh_trends(store, run, repositories, snapshots)
+                  if store.parts(trend_table.TRENDS) else [])
         store.publish(
-            store.write_whole("repositories", merge.merge_repositories(
-                store.repositories(), ingest.repository_rows(parsed))),
-            store.write_merged("repo_snapshots", ingest.snapshot_rows(parsed),
-                               merge.merge_snapshots),
+            repositories, snapshots, *trends,
             store.write_run("releases", incoming_releases(parsed), run),
             store.write_merged("contributors", ingest.contributor_rows(parsed),
                                merge.merge_contributors),
@@ -85,6 +89,16 @@ def collection_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_collection(parsed, store, "landed")
 
 
+def trend_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the trend table of ``base_dir``, collect its landed envelopes and return the trend rows
+    that the run has added or changed."""
+    out, parsed, store = _opened(spark, base_dir, "trend_refresh")
+    trend_table.publish_trends(store)
+    run_collection(parsed, store, "landed")
+    return store.read_run(trend_table.CHANGES, "landed").select(
+        *trend_table.KEY, "change", *trend_table.VALUES)
+
+
 def daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Collect, then publish the trend table, the experiment result and the leaderboard."""
     out, parsed, store = _opened(spark, base_dir, "daily_refresh")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 import brute_ingest as B
 from comparisons import assert_same_rows, data_dir, norm_rows
 from repo_pulse.functions import jsonfields as J
-from repo_pulse.operators import ingest
+from repo_pulse.operators import ingest, quality
 from repo_pulse.plans import collection as C
 from repo_pulse.plans.inputs import Tables
+from repo_pulse.schemas import ENVELOPES
 from repo_pulse.sources.envelopes import read_envelopes, read_watchlist
 from repo_pulse.sources.store import TableStore
 from repo_pulse.sources.tables import read_table
@@ -278,18 +279,36 @@ def test_published_results_follow_the_collected_tables(spark, collected, tmp_pat
 def test_only_whole_json_counts_and_only_up_to_the_page(spark):
     # Made-up bodies, most of them damaged on purpose.
     texts = {"good": '[{"a":1},{"a":{"b":[2]}},7]', "trailing": '[{"a":1}] oops', "two": '[{"a":1}],[{"a":2}]',
-             "quotes": "[{'a':1}]", "null": '[null,{"a":1}]', "object": '{"a":1}', "empty": "[]"}
+             "quotes": "[{'a':1}]", "closed": '[{"a":1}]] x', "number": '[{"a":NaN}]', "null": '[null,{"a":1}]', "object": '{"a":1}', "empty": "[]"}
     rows = spark.createDataFrame(list(texts.items()), "name string, body string").select(
         "name", J.parse_array_of_objects(F.col("body"), 2).alias("items"),
         J.parse_object(F.col("body")).alias("one")).collect()
     assert {r.name: r["items"] for r in rows if r["items"] is not None} == {
         "good": [{"a": "1"}, {"a": '{"b":[2]}'}], "empty": []}
     assert {r.name for r in rows if r.one is not None} == {"object"}
-    bad = ['{"a":1} <html>', '{"a":1},{"a":2}', "{'a':1}", "null", "", None, '{"a":']
+    bad = ['{"a":1} <html>', '{"a":1}] oops', '{"a":NaN}', '{"a":1},{"a":2}', "{'a':1}", "null", "", None, '{"a":']
     frame = spark.createDataFrame([(b,) for b in bad], "body string")
     assert frame.where(J.parse_object(F.col("body")).isNotNull()).count() == 0
 
 
+def test_stray_brackets_fail_the_stage_and_are_quarantined(spark):
+    # Made-up bodies, damaged on purpose.
+    repo = ('{"id":1,"name":"a","full_name":"a/a","created_at":"2024-01-01T00:00:00Z","stargazers_count":1,'
+            '"forks_count":1,"open_issues_count":1,"watchers_count":1}')
+    at = "2024-06-25T03:00:00Z"
+    rows = [("good", at, 200, repo, 200, "[]", 200, "[]"), ("repo", at, 200, repo + "] x", 200, "[]", 200, "[]"),
+            ("nan", at, 200, repo.replace(":1,", ":NaN,", 1), 200, "[]", 200, "[]"),
+            ("month", at, 200, repo.replace("2024-01-01T00:00:00Z", "2024-01"), 200, "[]", 200, "[]"),
+            ("releases", at, 200, repo, 200, "[]] x", 200, "[]"), ("people", at, 200, repo, 200, "[]", 200, "[]]")]
+    frame = spark.createDataFrame(rows, ENVELOPES)
+    failed = {r.requested_name: r.failed_stage for r in ingest.run_report(ingest.parse_envelopes(frame)).collect()}
+    assert failed == {"good": None, "repo": "repository", "nan": "repository", "month": "repository",
+                      "releases": "releases", "people": "contributors"}
+    bad = {(r.requested_name, r.stage, r.reason) for r in quality.payload_quarantine(frame).collect()}
+    assert bad == {("repo", "repository", "bad_json"), ("nan", "repository", "bad_json"),
+                   ("releases", "releases", "bad_json"), ("people", "contributors", "bad_json")}
+
+
 def test_merge_reads_only_the_dates_of_the_batch(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.create("repo_snapshots", Tables(spark, data_dir("sf0.01")).snapshots)
