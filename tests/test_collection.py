@@ -311,7 +311,7 @@ def test_stray_brackets_fail_the_stage_and_are_quarantined(spark):
 
 def test_merge_reads_only_the_dates_of_the_batch(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    store.create("repo_snapshots", Tables(spark, data_dir("sf0.01")).snapshots)
+    store.create({"repo_snapshots": Tables(spark, data_dir("sf0.01")).snapshots})
     batch = store.snapshots().where("snapshot_date = DATE'2024-03-05'")
     dates = batch.agg(F.collect_set("snapshot_date")).scalar()
     plan = store.read("repo_snapshots").where(F.array_contains(dates, F.col("snapshot_date")))
