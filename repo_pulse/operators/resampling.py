@@ -1,16 +1,17 @@
 """Resampling checks of the release-note experiment: bootstrap and permutation.
 
-Both run as narrow per-row work plus one small aggregation per replicate, so the sample is
-never gathered into one task:
-
-- Random numbers are derived by hashing (row key, replicate, draw) with xxhash64 and a
-  seed, so a retried task reproduces exactly the same draws.
-- The bootstrap is the Poisson bootstrap: in each replicate every unit of the sample is
-  drawn Poisson(1) times, which for large samples matches resampling with replacement and
-  needs no coordination between rows. A sample row standing for ``weight`` identical rows
-  sums ``weight`` such draws.
-- The permutation test relabels units at random with the observed short-note share and
-  compares the difference in means with the observed one (Monte Carlo relabelling).
+Both statistics depend on the sample only through how often each gain occurs in each arm, so the
+sample is first reduced to that histogram. What a replicate costs follows the distinct gains, not
+the releases:
+
+- The bootstrap is the Poisson bootstrap: every release is drawn Poisson(1) times, so n releases
+  with equal gains are drawn Poisson(n) times together.
+- The permutation test relabels releases at random with the observed share of short notes, so of n
+  releases with equal gains, Binomial(n, share) become short.
+
+Up to ``SINGLE_DRAWS`` releases are drawn one by one; more take one draw from the normal distribution,
+corrected for skewness, which is then within rounding of the exact one. Random numbers are
+hashes of (seed, arm, gain, replicate, draw), so a retried task reproduces the same draws.
 """
 
 from __future__ import annotations
@@ -21,14 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repo_pulse.operators.experiment import arm_statistics
-from repo_pulse.operators.weights import expand_weights
+
+SINGLE_DRAWS = 32
 
 # Cumulative Poisson(1) probabilities P(X <= k), k = 0..15, from the rule e^-1 * sum 1/j!.
 POISSON1_CDF = [math.exp(-1) * sum(1 / math.factorial(j) for j in range(k + 1))
                 for k in range(16)]
 
-_KEY_COLUMNS = ["repo_id", "release_date", "body_length", "stars_before", "stars_after"]
-
 
 def _uniform(*parts: Column) -> Column:
     """A deterministic uniform number in [0, 1) from hashing ``parts``."""
@@ -44,6 +44,27 @@ def _poisson1(u: Column) -> Column:
     return k
 
 
+def _rounded_normal(mean: Column, variance: Column, skew: Column, *parts: Column) -> Column:
+    """A whole number, 0 or more, of about this mean, variance and third moment by variance."""
+    u = F.lit(1.0) - _uniform(F.lit("radius"), *parts)
+    z = F.sqrt(F.lit(-2.0) * F.log(u)) * F.cos(F.lit(2 * math.pi) * _uniform(F.lit("angle"), *parts))
+    return F.greatest(F.lit(0.0), F.round(mean + F.sqrt(variance) * z + skew * (z * z - 1) / 6))
+
+
+def poisson_count(n: Column, draw: Column, *parts: Column) -> Column:
+    """How often releases are drawn: one of them, or all ``n`` at once where ``draw`` is 0."""
+    n = n.cast("double")
+    return F.when(draw == 0, _rounded_normal(n, n, F.lit(1.0), *parts)).otherwise(
+        _poisson1(_uniform(*parts, draw)))
+
+
+def binomial_count(n: Column, share: Column, draw: Column, *parts: Column) -> Column:
+    """How many releases are picked with chance ``share``: of one, or of all ``n`` where ``draw`` is 0."""
+    n = n.cast("double")
+    many = _rounded_normal(n * share, n * share * (1 - share), 1 - 2 * share, *parts)
+    return F.when(draw == 0, F.least(n, many)).otherwise(F.when(_uniform(*parts, draw) < share, 1).otherwise(0))
+
+
 def _with_arms(sample: DataFrame) -> DataFrame:
     """Rows with a gain, labelled A (below the median note length) or B."""
     m = arm_statistics(sample).select("median_length").scalar()
@@ -51,24 +72,26 @@ def _with_arms(sample: DataFrame) -> DataFrame:
             .withColumn("arm", F.when(F.col("body_length") < m, "A").otherwise("B")))
 
 
-def _units(rows: DataFrame) -> DataFrame:
-    """One row per unit of weight, numbered 1..weight within its sample row.
+def _histogram(rows: DataFrame) -> DataFrame:
+    """Number ``n`` of releases per arm and gain."""
+    return rows.groupBy("arm", "stars_gained").agg(F.sum("weight").cast("long").alias("n"))
 
-    Draws are then plain column expressions of (row key, replicate, unit), which run in
-    generated code, rather than a loop over the units inside a lambda. Each unit becomes
-    hundreds of replicate rows, so the units are spread over all cores first
-    (``expand_weights`` deals bounded chunks of each row round-robin); a small sample that
-    adaptive execution packs into one partition does not run every replicate in one task.
-    """
-    return expand_weights(rows, unit="_unit")
+
+def _draws(histogram: DataFrame, replicates: int) -> DataFrame:
+    """One row per replicate and draw of each gain; the gains are spread over all cores first."""
+    single = F.sequence(F.lit(1), F.col("n").cast("int"))
+    draws = F.when(F.col("n") <= SINGLE_DRAWS, single).otherwise(F.array(F.lit(0)))
+    return (histogram.repartition(histogram.sparkSession.sparkContext.defaultParallelism)
+            .withColumn("draw", F.explode(draws))
+            .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates)))))
 
 
-def _replicates(rows: DataFrame, replicates: int) -> DataFrame:
-    return rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+def _key(seed: int) -> list[Column]:
+    return [F.lit(seed), F.col("arm"), F.col("stars_gained"), F.col("replicate")]
 
 
-def _row_key(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), *[F.col(c) for c in _KEY_COLUMNS])
+def _in_arm(arm: str, value: Column) -> Column:
+    return F.sum(F.when(F.col("arm") == arm, value))
 
 
 def bootstrap_difference(sample: DataFrame, replicates: int = 500, confidence: float = 0.95,
@@ -79,18 +102,13 @@ def bootstrap_difference(sample: DataFrame, replicates: int = 500, confidence: f
     replicates, confidence. The interval is the percentile interval of the replicate
     differences (replicates where an arm drew nothing are left out).
     """
-    rows = _with_arms(sample).withColumn("_key", _row_key(seed))
-    g = F.col("stars_gained").cast("double")
-    observed = rows.groupBy("arm").agg(
-        F.sum("weight").alias("n"), (F.sum(g * F.col("weight")) / F.sum("weight")).alias("mean"))
-    counted = (_replicates(_units(rows), replicates)
-               .withColumn("_c", _poisson1(_uniform(F.col("_key"), F.col("replicate"),
-                                                    F.col("_unit")))))
+    rows = _histogram(_with_arms(sample))
+    g, n, c = F.col("stars_gained").cast("double"), F.col("n"), F.col("count")
+    observed = rows.groupBy("arm").agg(F.sum(n).alias("n"), (F.sum(g * n) / F.sum(n)).alias("mean"))
+    counted = _draws(rows, replicates).withColumn("count", poisson_count(n, F.col("draw"), *_key(seed)))
     per_arm = counted.groupBy("replicate").agg(
-        (F.sum(F.when(F.col("arm") == "B", g * F.col("_c")))
-         / F.sum(F.when(F.col("arm") == "B", F.col("_c")))).alias("mb"),
-        (F.sum(F.when(F.col("arm") == "A", g * F.col("_c")))
-         / F.sum(F.when(F.col("arm") == "A", F.col("_c")))).alias("ma"))
+        F.try_divide(_in_arm("B", g * c), _in_arm("B", c)).alias("mb"),
+        F.try_divide(_in_arm("A", g * c), _in_arm("A", c)).alias("ma"))
     diffs = per_arm.where(F.col("ma").isNotNull() & F.col("mb").isNotNull()) \
         .select((F.col("mb") - F.col("ma")).alias("d"))
     alpha = (1.0 - confidence) / 2.0
@@ -116,24 +134,18 @@ def permutation_test(sample: DataFrame, permutations: int = 1000, seed: int = 29
     (1 + #{|d_perm| >= |d_obs|}) / (1 + permutations). One row: n_short, n_long,
     difference (long minus short), permutations, p_value.
     """
-    rows = _with_arms(sample).withColumn("_key", _row_key(seed))
-    g = F.col("stars_gained").cast("double")
+    rows = _histogram(_with_arms(sample))
+    g, n, c = F.col("stars_gained").cast("double"), F.col("n"), F.col("count")
     obs = rows.agg(
-        F.sum(F.when(F.col("arm") == "A", F.col("weight"))).cast("bigint").alias("n_short"),
-        F.sum(F.when(F.col("arm") == "B", F.col("weight"))).cast("bigint").alias("n_long"),
-        (F.sum(F.when(F.col("arm") == "B", g * F.col("weight")))
-         / F.sum(F.when(F.col("arm") == "B", F.col("weight")))
-         - F.sum(F.when(F.col("arm") == "A", g * F.col("weight")))
-         / F.sum(F.when(F.col("arm") == "A", F.col("weight")))).alias("difference"))
-    share = rows.select(
-        (F.sum(F.when(F.col("arm") == "A", F.col("weight"))) / F.sum("weight"))).scalar()
-    relabelled = (_replicates(_units(rows.withColumn("_share", share)), permutations)
-                  .withColumn("_a", F.when(_uniform(F.col("_key"), F.col("replicate"),
-                                                    F.col("_unit")) < F.col("_share"), 1)
-                              .otherwise(0)))
-    per_perm = relabelled.groupBy("replicate").agg(
-        F.sum(g * F.col("_a")).alias("sa"), F.sum("_a").alias("na"),
-        F.sum(g).alias("s"), F.count("*").alias("n"))
+        _in_arm("A", n).cast("bigint").alias("n_short"), _in_arm("B", n).cast("bigint").alias("n_long"),
+        (_in_arm("B", g * n) / _in_arm("B", n) - _in_arm("A", g * n) / _in_arm("A", n)).alias("difference"),
+        F.struct(F.sum(n).alias("n"), F.sum(g * n).alias("s"),
+                 (_in_arm("A", n) / F.sum(n)).alias("share")).alias("whole"))
+    whole = obs.select("whole").scalar()
+    relabelled = _draws(rows.withColumn("share", whole["share"]), permutations).withColumn(
+        "count", binomial_count(n, F.col("share"), F.col("draw"), *_key(seed)))
+    per_perm = relabelled.groupBy("replicate").agg(F.sum(g * c).alias("sa"), F.sum(c).alias("na")).select(
+        "sa", "na", whole["s"].alias("s"), whole["n"].alias("n"))
     d = ((F.col("s") - F.col("sa")) / (F.col("n") - F.col("na"))
          - F.col("sa") / F.col("na"))
     observed = obs.select("difference").scalar()

@@ -36,6 +36,27 @@ def test_poisson_draws_have_unit_mean_and_variance(spark):
     assert m == pytest.approx(1.0, abs=0.01) and v == pytest.approx(1.0, abs=0.02)
 
 
+@pytest.mark.parametrize("n", [1, 32, 33, 10 ** 10])
+def test_counts_of_many_releases_have_the_right_moments(spark, n):
+    many, share = F.lit(n), F.lit(0.3)
+    draws = F.explode(F.sequence(F.lit(1), F.lit(n))) if n <= RS.SINGLE_DRAWS else F.lit(0)
+    rows = spark.range(40000).select("id", draws.alias("draw"))
+    counts = rows.groupBy("id").agg(F.sum(RS.poisson_count(many, F.col("draw"), F.col("id"))).alias("p"),
+                                    F.sum(RS.binomial_count(many, share, F.col("draw"), F.col("id"))).alias("b"))
+    third = lambda c, mean: F.avg(F.pow(F.col(c) - mean, 3))
+    p, vp, b, vb, skew = counts.agg(F.avg("p"), F.var_pop("p"), F.avg("b"), F.var_pop("b"),
+                                    third("p", float(n))).first()
+    assert p == pytest.approx(n, abs=5 * (n / 40000) ** 0.5) and vp == pytest.approx(n, rel=0.05)
+    assert b == pytest.approx(0.3 * n, abs=5 * (0.21 * n / 40000) ** 0.5) and vb == pytest.approx(0.21 * n, rel=0.05)
+    assert skew / n ** 1.5 == pytest.approx(n ** -0.5, abs=0.12)
+
+
+def test_cost_does_not_follow_the_number_of_releases(spark):
+    r = RS.bootstrap_difference(_sample(spark, [1, 2, 3] * 9, [2, 3, 4] * 9, weight=10 ** 9), replicates=200).first()
+    assert r.n_short == 27 * 10 ** 9 and r.difference == pytest.approx(1)
+    assert 0.999 < r.ci_low < 1 < r.ci_high < 1.001
+
+
 def _sample(spark, short_gains, long_gains, weight=1):
     # Made-up impact rows: short notes (length 10..) and long notes (length 1000..).
     rows = [(i, dt.date(2024, 1, 1), 10 + i, 100, 100 + g, g, weight)
