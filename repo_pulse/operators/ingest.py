@@ -79,7 +79,8 @@ def _contributor_invalid(e: Column) -> Column:
     return _false_if_null(bad)
 
 
-def _release_row(e: Column, i: Column) -> Column:
+def _release_row(e: Column, i: Column, details: bool) -> Column:
+    more = [J.as_long(e, "id").alias("release_id"), J.raw(e, "body").alias("notes")] if details else []
     return F.struct(
         (i + 1).cast("int").alias("position"),
         J.raw(e, "tag_name").alias("release_tag"),
@@ -88,21 +89,22 @@ def _release_row(e: Column, i: Column) -> Column:
         F.coalesce(J.code_points(J.raw(e, "body")), F.lit(0)).cast("int").alias("body_length"),
         F.when(J.has(e, "prerelease"), J.raw(e, "prerelease").try_cast("boolean"))
          .otherwise(F.lit(False)).alias("is_prerelease"),
-        _release_published(e).alias("_published"),
+        _release_published(e).alias("_published"), *more,
     )
 
 
-def _contributor_row(e: Column, i: Column) -> Column:
+def _contributor_row(e: Column, i: Column, details: bool) -> Column:
+    more = [J.as_long(e, "id").alias("account_id"), J.raw(e, "type").alias("account_type")] if details else []
     return F.struct(
         (i + 1).cast("int").alias("position"),
         J.raw(e, "login").alias("username"),
         F.when(J.has(e, "contributions"), J.as_int(e, "contributions"))
-         .otherwise(F.lit(0)).alias("contributions"),
+         .otherwise(F.lit(0)).alias("contributions"), *more,
     )
 
 
 def parse_envelopes(envelopes: DataFrame, release_page: int = RELEASE_PAGE,
-                    contributor_page: int = CONTRIBUTOR_PAGE) -> DataFrame:
+                    contributor_page: int = CONTRIBUTOR_PAGE, details: bool = False) -> DataFrame:
     """One row per envelope row with its stage outcome and typed payload values.
 
     Columns: requested_name, collected_at_text, collected_at, snapshot_date, repo_id, name,
@@ -111,7 +113,8 @@ def parse_envelopes(envelopes: DataFrame, release_page: int = RELEASE_PAGE,
     failed_stage, releases_kept, contributors_kept.
 
     ``release_page`` and ``contributor_page`` are the page sizes the collector requested:
-    only that many leading elements of each array count, in array order.
+    only that many leading elements of each array count, in array order. With ``details``, releases
+    also have their ``release_id`` and ``notes``, and contributors their ``account_id`` and ``account_type``.
     """
     parsed = envelopes.select(
         "requested_name",
@@ -160,9 +163,9 @@ def parse_envelopes(envelopes: DataFrame, release_page: int = RELEASE_PAGE,
     collected_at = J.utc_text_to_timestamp(F.col("collected_at_text"))
 
     releases = F.transform(
-        F.filter(F.transform("_rel", _release_row), lambda r: r["_published"]),
+        F.filter(F.transform("_rel", lambda e, i: _release_row(e, i, details)), lambda r: r["_published"]),
         lambda r: r.dropFields("_published"))
-    contributors = F.transform("_con", _contributor_row)
+    contributors = F.transform("_con", lambda e, i: _contributor_row(e, i, details))
 
     staged = flagged.select(
         "requested_name", "collected_at_text",

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repo_pulse.operators import growth, ingest, leaderboard, merge, quality, runs
+from repo_pulse.operators import activity, growth, ingest, leaderboard, merge, quality, runs
 from repo_pulse.operators import experiment as X
 from repo_pulse.plans import trend_table
 from repo_pulse.plans.inputs import Tables
@@ -23,6 +23,8 @@ from repo_pulse.schemas import CONTRIBUTOR_PAGE, RELEASE_PAGE
 from repo_pulse.sources.store import TableStore
 from repo_pulse.sources.workspace import job_dir
 
+SKETCHES = "contributor_sketches"
+
 
 def parse_watchlisted(envelopes: DataFrame, watchlist: DataFrame,
                       release_page: int = RELEASE_PAGE,
@@ -51,11 +53,18 @@ def store_over(spark: SparkSession, t: Tables, root: str) -> TableStore:
         "contributors": merge.merge_contributors(t.contributors)})
 
 
+def publish_sketches(store: TableStore) -> None:
+    """Sketch the contributors of every repository once; runs then add theirs without reading earlier
+    ones, and ``activity.sketched_counts`` tells how many there are."""
+    store.publish(store.write_whole(SKETCHES, activity.repository_sketches(store.contributors())))
+
+
 def run_collection(parsed: DataFrame, store: TableStore, run: str) -> DataFrame:
     """Apply one batch of parsed envelopes to ``store`` and return the run report.
 
     Stages that succeeded before an envelope's first failure are stored; later ones are not.
-    All tables change at once, and with them the trend table if the store has one. A ``run`` that the store has already published isn't applied again,
+    All tables change at once, and with them the trend table and the contributor sketches if the
+    store has them. A ``run`` that the store has already published isn't applied again,
     so a job that died at any point can simply be repeated.
     """
     if f"run={run}" not in store.parts("run_reports"):
@@ -65,11 +74,13 @@ def run_collection(parsed: DataFrame, store: TableStore, run: str) -> DataFrame:
                                        merge.merge_snapshots)
         trends = (trend_table.refresh_trends(store, run, repositories, snapshots)
                   if store.parts(trend_table.TRENDS) else [])
+        people = ingest.contributor_rows(parsed)
+        sketches = ([store.write_whole(SKETCHES, activity.merge_sketches(
+            store.read(SKETCHES), activity.repository_sketches(people)))] if store.parts(SKETCHES) else [])
         store.publish(
-            repositories, snapshots, *trends,
+            repositories, snapshots, *trends, *sketches,
             store.write_run("releases", incoming_releases(parsed), run),
-            store.write_merged("contributors", ingest.contributor_rows(parsed),
-                               merge.merge_contributors),
+            store.write_merged("contributors", people, merge.merge_contributors),
             store.write_run("run_reports", ingest.run_report(parsed), run))
     return store.read_run("run_reports", run)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repo_pulse.operators import experiment as X
 from repo_pulse.operators import releases as R
-from repo_pulse.operators import resampling
+from repo_pulse.operators import ingest, payload_details, resampling
 from repo_pulse.plans.inputs import Tables
 
 
@@ -18,6 +18,12 @@ def release_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.expand(_sample(Tables(spark, base_dir)))
 
 
+def release_note_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How detailed the notes of each landed release are, beside the stars of the week after it."""
+    t = Tables(spark, base_dir)
+    return payload_details.release_note_detail(ingest.parse_envelopes(t.envelopes, details=True), t.snapshots)
+
+
 def release_arms(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.arms_table(X.arm_statistics(_sample(Tables(spark, base_dir))))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import brute_ingest as B
 from comparisons import assert_same_rows, data_dir, norm_rows
 from repo_pulse.functions import jsonfields as J
-from repo_pulse.operators import ingest, quality
+from repo_pulse.operators import activity, ingest, quality
 from repo_pulse.plans import collection as C
 from repo_pulse.plans.inputs import Tables
 from repo_pulse.schemas import ENVELOPES
@@ -276,6 +276,18 @@ def test_published_results_follow_the_collected_tables(spark, collected, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/release_notes_test").count() == 1
 
 
+def test_runs_keep_contributor_counts_without_reading_earlier_ones(spark, collected, monkeypatch):
+    parsed, store = collected
+    C.publish_sketches(store)
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "contributors", lambda self: pytest.fail("the history was read"))
+        C.run_collection(parsed, store, "day")
+    exact = {r.repo_id: r.n for r in store.contributors().groupBy("repo_id").agg(
+        F.count_distinct("username").alias("n")).collect()}
+    got = {r.repo_id: r.contributors_approx for r in activity.sketched_counts(store.read(C.SKETCHES)).collect()}
+    assert set(got) == set(exact) and all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
 def test_only_whole_json_counts_and_only_up_to_the_page(spark):
     # Made-up bodies, most of them damaged on purpose.
     texts = {"good": '[{"a":1},{"a":{"b":[2]}},7]', "trailing": '[{"a":1}] oops', "two": '[{"a":1}],[{"a":2}]',
