@@ -12,13 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from repo_pulse.llm.packing_plan import plan_sequences
-from repo_pulse.llm.shared import byte_slices, materialize, rank_in_groups
+from repo_pulse.llm.shared import byte_slices, materialize, open_store, output_dir
 from repo_pulse.llm.tokens import SLICE_BYTES, encoder
 
+PARTS_A_FOLDER = 256
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -55,33 +59,82 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = 4096,
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
+def _with_longs(rows: DataFrame, *names: str) -> StructType:
+    return StructType([*rows.schema, *[StructField(name, LongType()) for name in names]])
+
+
+def _numbered(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Add ``_part``, the task that writes a piece, and ``_number`` among its pieces of that length."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, used = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
+        for batch in batches:
+            length = batch.column("length").to_numpy()
+            counts = np.bincount(length, minlength=capacity + 1)
+            order = np.argsort(length, kind="stable")
+            rank = np.empty(len(length), dtype=np.int64)
+            rank[order] = np.arange(len(length)) - (np.cumsum(counts) - counts)[length[order]]
+            yield (batch.append_column("_part", pa.array(np.full(len(length), part)))
+                   .append_column("_number", pa.array(rank + used[length])))
+            used += counts
+
+    return pieces.mapInArrow(number, _with_longs(pieces, "_part", "_number"))
+
+
+def _write_starts(counts: DataFrame) -> str:
+    """Store the rank of each task's first piece of every length, in folders of a few hundred tasks."""
+    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    folder = output_dir(counts.sparkSession, "packing-starts")
+    counts.select("_part", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"),
+                  F.floor(F.col("_part") / PARTS_A_FOLDER).alias("parts")).repartition("parts").write.mode(
+        "append").partitionBy("parts").parquet(folder)
+    return folder
+
+
+def _read_starts(folder: str, part: int, capacity: int) -> np.ndarray:
+    store, path = open_store(folder)
+    rows = pq.read_table(f"{path}/parts={part // PARTS_A_FOLDER}", filesystem=store, partitioning=None,
+                         filters=[("_part", "=", part)])
+    starts = np.zeros(capacity + 1, dtype=np.int64)
+    starts[rows["length"].to_numpy()] = rows["start"].to_numpy()
+    return starts
+
+
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset``: the sequence each piece goes to and its place there.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``) and may carry any
-    other columns, such as the ids. Sequences are filled from offset 0 without gaps and hold at
-    most ``capacity``. Equal rows are packed one by one; an empty table stays empty. Columns
-    named ``sequence_id`` or ``offset`` are replaced.
+    ``pieces`` needs ``length`` (1 to ``capacity``) and may carry any other columns, such as the ids.
+    Sequences are filled from offset 0 without gaps and hold at most ``capacity``. Equal rows are
+    packed one by one; an empty table stays empty. Columns named ``sequence_id`` or ``offset`` are
+    replaced.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "packing-pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    schema = _with_longs(pieces, "sequence_id", "offset")
+    pieces = materialize(_numbered(pieces, capacity), "packing-pieces")
+    parts = materialize(pieces.groupBy("_part", "length").count(), "packing-counts")
     counts = np.zeros(capacity + 1, dtype=np.int64)
-    for row in pieces.groupBy("length").count().collect():  # at most one row per length
-        counts[row["length"]] = row["count"]
+    for row in parts.groupBy("length").agg(F.sum("count").alias("n")).collect():  # a row per length
+        counts[row["length"]] = row["n"]
     lows, sequences, offsets = _places(plan_sequences(counts, capacity), capacity)
+    folder = _write_starts(parts)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, starts = None, None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            key = _key(batch.column("length").to_numpy(), batch.column("_rank").to_numpy())
+            parts = batch.column("_part").to_numpy()
+            length, number = (batch.column(c).to_numpy() for c in ("length", "_number"))
+            rank = np.empty(batch.num_rows, dtype=np.int64)
+            for part in np.unique(parts):
+                if part != last:
+                    last, starts = part, _read_starts(folder, int(part), capacity)
+                own = parts == part
+                rank[own] = starts[length[own]] + number[own]
+            key = _key(length, rank)
             at = np.searchsorted(lows, key, side="right") - 1
-            batch = batch.drop_columns(["_rank"])
-            yield (batch.append_column("sequence_id", pa.array(sequences[at] + key - lows[at]))
+            yield (batch.drop_columns(["_part", "_number"])
+                   .append_column("sequence_id", pa.array(sequences[at] + key - lows[at]))
                    .append_column("offset", pa.array(offsets[at])))
 
-    ranked = rank_in_groups(pieces, ["length"], ["doc_id", "piece"], "_rank")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInArrow(place, f"{fields}, sequence_id long, offset long")
+    return pieces.mapInArrow(place, schema)
 
 
 def _key(length, rank):

@@ -1,5 +1,4 @@
-"""Helpers shared by the corpus operators: written intermediates, file access from tasks and
-ranks inside groups of any size."""
+"""Helpers shared by the corpus operators: written intermediates and file access from tasks."""
 
 from __future__ import annotations
 
@@ -8,8 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from repo_pulse.sources.workspace import job_dir
 
@@ -52,30 +50,6 @@ def byte_slices(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.R
         yield batch.slice(start)
 
 
-def rank_in_groups(rows: DataFrame, keys: list[str], order: list[str], name: str,
-                   splits: int = 64) -> DataFrame:
-    """Add ``name``: each row's position (from 0) among the rows with equal ``keys``.
-
-    Positions are unique and depend on the rows alone. Every group is dealt by hash over
-    ``splits`` parts that are ranked apart, and each part starts where the ones before it
-    end, so one task never holds a whole large group.
-    """
-    part, start = f"_{name}_part", f"_{name}_start"
-    dealt = rows.withColumn(part, F.pmod(F.xxhash64(*order), F.lit(splits)))
-    counts = dealt.groupBy(*keys, part).agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*keys, part, F.coalesce(F.sum("_n").over(before), F.lit(0))
-                           .alias(start))
-    local = F.row_number().over(Window.partitionBy(*keys, part).orderBy(*order)) - 1
-    ranked = dealt.withColumn(name, local.cast("long")).alias("r")
-    same: Column = F.col(f"r.{part}") == F.col(f"s.{part}")
-    for key in keys:
-        same = same & F.col(f"r.{key}").eqNullSafe(F.col(f"s.{key}"))
-    return (ranked.join(starts.alias("s"), same)
-            .select(*[F.col(f"r.`{c}`") for c in rows.columns],
-                    (F.col(f"r.{name}") + F.col(f"s.{start}")).alias(name)))
-
-
 def each_row_a_task(files: DataFrame) -> DataFrame:
     """Spread a short table of files so that every task gets about one row."""
     return files.coalesce(1).repartition(max(1, files.count()))
