@@ -8,9 +8,9 @@
    estimates drop unlikely pairs; the full sets of the others decide.
 3. Copies of copies can be linked with each other though not with the head. Classes near a head
    are compared by what they differ in from it, which is small: all those outside the head's
-   component with all others, in blocks that are spread over tasks. A class far from the head can
-   only resemble another if they have a register in common which differs from the head's, so
-   it is compared with those.
+   component with all others. A class far from the head, such as a text that shares only a
+   passage with it, is compared with all others of the bucket by registers. Both work in blocks that
+   are spread over tasks; only likely pairs leave them.
 4. Connected components name each document's group by its smallest ``doc_id``.
 """
 
@@ -28,7 +28,7 @@ from repo_pulse.llm.components import connected_components
 from repo_pulse.llm.shared import byte_slices, materialize
 from repo_pulse.llm.shingles import registers, shingle_sets, similarity
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 BANDS, BAND_BYTES = 32, 8
 # Estimates stray by 0.035 (one standard deviation) at a similarity of 0.8.
 SLACK = 0.13
@@ -52,9 +52,8 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
         measure, "doc_id long, n_shingles long, digest binary, registers binary")
 
 
-def _likely(pairs: DataFrame, classes: DataFrame, threshold: float, least: float) -> DataFrame:
-    """Pairs of classes whose registers allow the threshold and whose set sizes differ at most by
-    the factor ``least``."""
+def _likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of classes whose registers allow the threshold."""
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16)
@@ -62,32 +61,58 @@ def _likely(pairs: DataFrame, classes: DataFrame, threshold: float, least: float
             keep = similarity(a, b) >= threshold - SLACK
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    side = lambda n: classes.select(F.col("class").alias(n), F.col("registers").alias(f"r{n}"),
-                                    F.col("n_shingles").alias(f"n{n}"))
-    sized = F.least("na", "nb") >= least * F.greatest("na", "nb") - 1e-9
-    return (pairs.join(side("a"), "a").join(side("b"), "b").where(sized)
-            .select("a", "b", "ra", "rb").mapInArrow(estimate, "a long, b long"))
+    side = lambda n: classes.select(F.col("class").alias(n), F.col("registers").alias(f"r{n}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "ra", "rb").mapInArrow(
+        estimate, "a long, b long")
 
 
-def _novelties(members: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """``class, component, near, novelty``: a key for each register in which a class differs from its
-    head, and whether the registers allow that the two are linked."""
-    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, top = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16)
-                        .reshape(batch.num_rows, -1) for c in ("own", "top"))
-            near = similarity(own, top) >= threshold - SLACK
-            row, place = np.nonzero(own != top)
-            value = own[row, place].astype(np.int64) << 8 | place
-            picked = batch.select(["class", "component", "head"]).take(pa.array(row))
-            yield picked.append_column("near", pa.array(near[row])).append_column(
-                "value", pa.array(value))
-
-    side = lambda key, name: classes.select(F.col("class").alias(key), F.col("registers").alias(name))
-    return (members.join(side("class", "own"), "class").join(side("head", "top"), "head")
-            .select("class", "component", "head", "own", "top")
-            .mapInArrow(differ, "class long, component long, head long, near boolean, value long")
-            .select("class", "component", "near", F.xxhash64("head", "value").alias("novelty")))
+def _dealt_in_blocks(members: DataFrame, group: str, sizes: DataFrame, second: str,
+                     columns: list[str]) -> DataFrame:
+    """Every block of a group's members beside every block of those marked ``second``.
+
+    ``sizes`` holds the numbers of blocks, ``lefts`` and ``rights``, of each group. Blocks are dealt by all
+    their keys, so a large group is spread over tasks.
+    """
+    members = members.join(sizes, group)
+    dealt = lambda n: F.pmod(F.xxhash64("class"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sides = members.select(group, *columns, F.lit(True).alias("first"), dealt("lefts").alias("left"),
+                           every("rights").alias("right")).union(
+        members.where(second).select(group, *columns, F.lit(False), every("lefts"), dealt("rights")))
+    return sides.repartition(group, "left", "right")
+
+
+def _likely_far_from_heads(buckets: DataFrame, groups: DataFrame, near: DataFrame, classes: DataFrame,
+                           threshold: float) -> DataFrame:
+    """Likely pairs ``a, b`` in different components of which one is far from its bucket's head."""
+    near = near.select(F.col("a").alias("class"), F.col("b").alias("head"), F.lit(True).alias("near"))
+    placed = buckets.where("class <> head").join(groups, F.col("class") == F.col("node"), "left").select(
+        "bucket", "class", "head", F.coalesce("component", "class").alias("component")).join(
+        near, ["class", "head"], "left").select("bucket", "class", "component", F.col("near").isNull().alias("far"))
+    sizes = placed.groupBy("bucket").agg(
+        F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("lefts"),
+        F.ceil(F.count_if("far") / BLOCK_CLASSES).cast("int").alias("rights"),
+        F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "rights > 0 AND low < high").select("bucket", "lefts", "rights")
+    members = placed.join(classes.select("class", "n_shingles", "registers"), "class")
+    columns = ["class", "component", "n_shingles", "registers"]
+
+    def compare(block: pa.Table) -> pa.Table:
+        first = block["first"].to_numpy()
+        names, components, sizes = (block[c].to_numpy() for c in columns[:3])
+        own = np.frombuffer(b"".join(block["registers"].to_pylist()), np.uint16).reshape(len(first), -1)
+        left, a, b = np.flatnonzero(first), [], []
+        for i in np.flatnonzero(~first):
+            fits = left[(components[left] != components[i]) & (
+                np.minimum(sizes[left], sizes[i]) >= threshold * np.maximum(sizes[left], sizes[i]) - 1e-9)]
+            hit = fits[similarity(own[fits], own[i]) >= threshold - SLACK]
+            a.append(np.minimum(names[hit], names[i]))
+            b.append(np.maximum(names[hit], names[i]))
+        return pa.table({"a": np.concatenate([np.zeros(0, np.int64), *a]),
+                         "b": np.concatenate([np.zeros(0, np.int64), *b])})
+
+    return (_dealt_in_blocks(members, "bucket", sizes, "far", columns).groupBy("bucket", "left", "right")
+            .applyInArrow(compare, "a long, b long").distinct())
 
 
 def _compared(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -176,21 +201,16 @@ def _links_near_heads(compared: DataFrame, groups: DataFrame, percent: int) -> D
     heads = members.groupBy("head").agg(
         blocks(F.lit(True)).cast("int").alias("lefts"), blocks(F.col("outside")).cast("int").alias("rights"),
         F.count("*").alias("n")).where("rights > 0 AND n > 1").drop("n")
-    members = members.join(heads, "head")
-    dealt = lambda n: F.pmod(F.xxhash64("class"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["head", "class", "component", "size", "difference"]
-    sides = members.select(*columns, F.lit(True).alias("first"), dealt("lefts").alias("left"),
-                           every("rights").alias("right")).union(
-        members.where("outside").select(*columns, F.lit(False), every("lefts"), dealt("rights")))
+    columns = ["class", "component", "size", "difference"]
 
     def compare(block: pa.Table) -> pa.Table:
-        rows = list(zip(*(block.column(c).to_pylist() for c in (*columns[1:], "first"))))
+        rows = list(zip(*(block.column(c).to_pylist() for c in (*columns, "first"))))
         left, right = ([r[:4] for r in rows if r[4] == side] for side in (True, False))
         a, b = _links_in_block(left, right, percent) if left and right else ([], [])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return sides.groupBy("head", "left", "right").applyInArrow(compare, "a long, b long")
+    return _dealt_in_blocks(members, "head", heads, "outside", columns).groupBy(
+        "head", "left", "right").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -221,23 +241,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     pairs = buckets.where("class <> head").select(
         F.col("class").alias("a"), F.col("head").alias("b")).distinct()
     # Sizes don't matter yet: a class too small for a link with the head may have one with a copy.
-    compared = materialize(_compared(
-        materialize(_likely(pairs, classes, threshold, 0.0), "near-pairs"), docs, words, percent),
-        "near-compared")
+    near = materialize(_likely(pairs, classes, threshold), "near-pairs")
+    compared = materialize(_compared(near, docs, words, percent), "near-compared")
     groups = materialize(connected_components(compared.where("linked").select("a", "b")), "near-groups")
     close = materialize(_links_near_heads(compared, groups, percent), "near-blocks")
-    placed = buckets.join(groups, F.col("class") == F.col("node"), "left").select(
-        "bucket", "class", "head", F.coalesce("component", "class").alias("component"))
-    apart = placed.groupBy("bucket").agg(F.min("component").alias("low"),
-                                         F.max("component").alias("high")).where("low < high")
-    novel = materialize(_novelties(placed.join(apart, "bucket").select(
-        "class", "head", "component").distinct(), classes, threshold), "near-novelties")
-    x, y = novel.where("NOT near").alias("x"), novel.alias("y")
-    pairs = x.join(y, (F.col("x.novelty") == F.col("y.novelty"))
-                   & (F.col("x.component") != F.col("y.component"))).select(
-        F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
-    links = _compared(materialize(_likely(pairs, classes, threshold, threshold), "near-pairs"),
-                      docs, words, percent).where("linked").select("a", "b")
+    far = materialize(_likely_far_from_heads(buckets, groups, near, classes, threshold), "near-pairs")
+    links = _compared(far, docs, words, percent).where("linked").select("a", "b")
     groups = materialize(connected_components(
         links.union(close).union(groups.select("node", "component"))), "near-groups")
     named = classes.join(groups, F.col("class") == F.col("node"), "left").select(

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 40
 
