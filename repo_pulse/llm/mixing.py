@@ -5,7 +5,8 @@ every source its target number of words, those closest to the base rates are exp
 ones: ``base * exp(tilt of the source)``, up to the largest rate allowed. The tilts solve a convex
 problem by Newton's method; each iteration is one aggregation over a histogram of documents.
 Divergence is counted per word, so that long and short documents are treated alike. Rates are then
-rounded into whole copies whose words add up to the target.
+rounded into whole copies whose words add up to the target; what is then missing is made up by the
+documents that fit best.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from repo_pulse.llm.shared import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 PARTS = 64
 ROUNDS = 30
+FITS = 8
 
 
 def word_count(text: Column) -> Column:
@@ -98,21 +100,44 @@ def _take(rows: DataFrame, budget: DataFrame) -> DataFrame:
         .alias("extra"))
 
 
+def row_hash() -> Column:
+    """Tells the documents of a mix apart; equal ones have the same hash."""
+    return F.xxhash64("doc_id", "text", "source")
+
+
+def _fit(state: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """Take one more copy of the document, in each source, that brings it nearest to its target.
+
+    Equal rows are taken together. A source stays as it is if every document would lead away.
+    """
+    copies = F.col("whole") + F.col("extra").cast("int")
+    left = state.groupBy("key").agg(F.sum(F.col("size") * copies).alias("got")).join(targets, "key").select(
+        "key", (F.col("target") - F.col("got")).alias("left"))
+    free = state.where((F.col("size") > 0) & (F.col("base") > 0)).groupBy("key", "row").agg(
+        F.sum("size").alias("words"), F.max(copies).alias("copies")).where(F.col("copies") < most)
+    miss = F.abs(F.col("left") - F.col("words"))
+    best = free.join(left, "key").where(miss < F.abs("left")).groupBy("key").agg(
+        F.min(F.struct(miss.alias("miss"), "row"))["row"].alias("_best"))
+    more = F.coalesce(F.col("row") == F.col("_best"), F.lit(False)).cast("int")
+    return state.join(best, "key", "left").withColumn("whole", F.col("whole") + more).drop("_best")
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
         most: int = 2, base: str | None = None) -> DataFrame:
-    """``doc_id, size, source_size, target, copies, taken`` for every row of ``docs``.
+    """``doc_id, size, source_size, target, copies, taken, row`` for every row of ``docs``.
 
     Sizes count words. ``share_out`` sets the targets from the sources' names (null last).
     ``copies`` (0 to ``most``) is how often the mix takes the document and ``taken`` the words that
     makes. ``base`` names a column of base rates, by default 1 for all; null or negative ones count
-    as 0. The same rows give the same mix. An empty text is taken 0 times.
+    as 0. The same rows give the same mix. An empty text is taken 0 times. ``row`` is the document's
+    ``row_hash``.
     """
     key = F.when(F.col("source").isNull(), "b").otherwise(F.concat(F.lit("a"), F.col("source")))
     rate = F.greatest(F.coalesce(F.col(base).cast("double"), F.lit(0.0)), F.lit(0.0)) if base \
         else F.lit(1.0)
     rows = materialize(docs.select(
         "doc_id", key.alias("key"), word_count(F.col("text")).alias("size"), rate.alias("base"),
-        F.xxhash64("text").alias("row")), "mix-sizes")
+        row_hash().alias("row")), "mix-sizes")
     targets = materialize(share_out(rows.groupBy("key").agg(F.sum("size").alias("source_size")),
                                     weights, share, most), "mix-targets")
     classes = materialize(rows.groupBy("key", "base").agg(F.sum("size").alias("words")), "mix-classes")
@@ -123,7 +148,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
         "whole", F.floor(F.col("rate") + 1e-9)).withColumn(
         "part_rate", F.greatest(F.col("rate") - F.col("whole"), F.lit(0.0)))
     # A small turn is likelier the larger the fraction, which makes it the chance of a copy.
-    state = rated.select("doc_id", "row", "key", "size", "whole", F.when(
+    state = rated.select("doc_id", "row", "key", "size", "base", "whole", F.when(
         (F.col("part_rate") > 1e-9) & (F.col("size") > 0), chance / F.col("part_rate")).alias("turn"),
         F.lit(False).alias("extra"))
     for _ in range(3):
@@ -132,7 +157,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
             F.col("size") * (F.col("whole") + F.col("extra").cast("int"))).alias("got"))
         budget = got.join(targets, "key").select("key", (F.col("target") - F.col("got")).alias("left"))
         state = _take(state, budget)
+    for _ in range(FITS):
+        state = _fit(materialize(state, "mix-copies"), targets, most)
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("extra").cast("int")).otherwise(0)
     return materialize(state, "mix-copies").join(targets, "key").select(
         "doc_id", "size", "source_size", "target", copies.cast("int").alias("copies"),
-        (copies * F.col("size")).cast("long").alias("taken"))
+        (copies * F.col("size")).cast("long").alias("taken"), "row")

@@ -6,7 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from repo_pulse.llm import packing, queries, tokens
+from repo_pulse.llm import mixing, packing, queries, tokens
 
 
 def test_packed_sequences_hold_their_tokens(spark):
@@ -38,6 +38,32 @@ def test_only_near_duplicates_are_dropped(spark):
     assert sorted(kept, key=str) == sorted([rows[i] for i in (1, 3, 4, 6, 7)], key=str)
 
 
+def test_mixing_keeps_rows_without_ids_apart_from_others(spark):
+    rows = [(None, "a b c", "x"), (7, "one text", "x"), (7, "another text", "x"), (8, "d e", "y"), (8, "d e", "y"),
+            (9, None, None), (10, "f", None)]
+    docs = spark.createDataFrame([(*r, [1], 3) for r in rows],
+                                 "doc_id long, text string, source string, spans array<int>, copies int")
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "")
+    taken = {(r.doc_id, r.text, r.source): r["count"] for r in mixed.groupBy("doc_id", "text", "source").count().collect()}
+    copies = {}
+    for r in mixing.mix(docs).collect():
+        copies[r.row] = copies.get(r.row, 0) + r.copies
+    assert mixed.columns == docs.columns and set(taken) <= set(rows)
+    assert sum(taken.values()) == sum(copies.values()) and {(None, "a b c", "x"), (7, "one text", "x")} & set(taken)
+    assert corpus_pipeline.without_secrets(spark, docs, "").columns == docs.columns
+
+
+def test_bad_documents_are_rejected(spark, tmp_path):
+    # Invented texts: good ones are sentences, bad ones a few repeated signs.
+    texts = [(i, f"This is text {i}, and it tells about thing {i * 7} in plain words." if i % 2 else "%% $$ ## " * (5 + i % 7))
+             for i in range(400)]
+    docs = spark.createDataFrame([*texts, (None, None), (1001, "")], "doc_id long, text string")
+    spark.createDataFrame([(i, i % 2) for i in range(200)] + [(None, 1)], "doc_id long, quality int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    kept = {r.doc_id for r in corpus_pipeline.good_documents(spark, docs, str(tmp_path)).collect()}
+    assert {i for i in kept if i is not None and i < 400} == {i for i in range(400) if i % 2}
+
+
 def test_packed_documents_are_packed_with_their_ids(spark, tmp_path, monkeypatch):
     spark.createDataFrame([(1, "one two")], "doc_id long, text string").write.parquet(
         str(tmp_path / "documents.parquet"))

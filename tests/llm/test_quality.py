@@ -111,7 +111,15 @@ def test_mix_meets_the_targets(spark):
         assert r.size == size[r.doc_id] and r.taken == r.copies * r.size <= 2 * r.size
         assert r.target == pytest.approx(want[source[r.doc_id]])
         taken[source[r.doc_id]] += r.taken
-    assert all(abs(taken[s] - want[s]) <= 60 for s in order)
+    assert all(abs(taken[s] - want[s]) <= 2 for s in order)
+
+
+def test_small_sources_come_near_their_targets(spark):
+    chance = np.random.default_rng(5)
+    rows = [(i, "w " * int(chance.integers(100, 900)), f"s{i % 9}") for i in range(90)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixing.mix(rows).groupBy(F.col("doc_id") % 9, "target").agg(F.sum("taken").alias("n")).collect()
+    assert len(taken) == 9 and all(abs(r.n - r.target) <= 0.02 * r.target for r in taken)
 
 
 def test_base_rates_tilt_the_mix(spark):
