@@ -16,16 +16,40 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from repo_pulse.llm.packing_plan import plan_sequences
 from repo_pulse.llm.shared import byte_slices, materialize, open_store, output_dir
-from repo_pulse.llm.tokens import SLICE_BYTES, encoder
+from repo_pulse.llm.tokens import encoder
 
+SLICE_BYTES = 4 << 20
 PARTS_A_FOLDER = 256
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
+def _cut(batches: Iterator[pa.RecordBatch], vocabulary: bytes, capacity: int,
+         end_id: int) -> Iterator[pa.RecordBatch]:
+    """Pieces of the texts in batches of ``doc_id, text``."""
+    for batch in batches:
+        for part in byte_slices(batch, "text", SLICE_BYTES):
+            ids, bounds = encoder(vocabulary).encode(part.column("text"))
+            ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
+            sizes = np.diff(bounds) + 1
+            pieces = -(-sizes // capacity)
+            first = np.cumsum(pieces) - pieces
+            row = np.repeat(np.arange(len(sizes)), pieces)
+            number = np.arange(len(row)) - first[row]
+            start = number * capacity
+            length = np.minimum(sizes[row] - start, capacity)
+            ends = np.concatenate(([0], np.cumsum(length * 4)))
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id").take(pa.array(row)), pa.array(number, pa.int32()),
+                pa.array(start), pa.array(length),
+                pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(row),
+                    [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids)])
+                .cast(pa.binary())], names=["doc_id", "piece", "start", "length", "ids"])
+
+
 def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = 4096,
                  end_id: int = 1) -> DataFrame:
     """Token ids of whole documents, cut into pieces of at most ``capacity`` ids.
@@ -35,49 +59,22 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = 4096,
     ids before the piece. A null or empty text gives one piece that holds only ``end_id``.
     Repeated rows give repeated pieces; columns other than ``doc_id`` and ``text`` are ignored.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in byte_slices(batch, "text", SLICE_BYTES):
-                ids, bounds = encoder(vocabulary).encode(part.column("text"))
-                ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
-                sizes = np.diff(bounds) + 1
-                pieces = -(-sizes // capacity)
-                first = np.cumsum(pieces) - pieces
-                row = np.repeat(np.arange(len(sizes)), pieces)
-                number = np.arange(len(row)) - first[row]
-                start = number * capacity
-                length = np.minimum(sizes[row] - start, capacity)
-                ends = np.concatenate(([0], np.cumsum(length * 4)))
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id").take(pa.array(row)), pa.array(number, pa.int32()),
-                    pa.array(start), pa.array(length),
-                    pa.LargeBinaryArray.from_buffers(
-                        pa.large_binary(), len(row),
-                        [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids)])
-                    .cast(pa.binary())], names=["doc_id", "piece", "start", "length", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
-
-
-def _with_longs(rows: DataFrame, *names: str) -> StructType:
-    return StructType([*rows.schema, *[StructField(name, LongType()) for name in names]])
-
-
-def _numbered(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``_part``, the task that writes a piece, and ``_number`` among its pieces of that length."""
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, used = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
-        for batch in batches:
-            length = batch.column("length").to_numpy()
-            counts = np.bincount(length, minlength=capacity + 1)
-            order = np.argsort(length, kind="stable")
-            rank = np.empty(len(length), dtype=np.int64)
-            rank[order] = np.arange(len(length)) - (np.cumsum(counts) - counts)[length[order]]
-            yield (batch.append_column("_part", pa.array(np.full(len(length), part)))
-                   .append_column("_number", pa.array(rank + used[length])))
-            used += counts
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: _cut(batches, vocabulary, capacity, end_id), PIECES)
 
-    return pieces.mapInArrow(number, _with_longs(pieces, "_part", "_number"))
+
+def _numbered(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Add ``_part``, the task that writes a piece, and ``_number`` among its pieces of that length."""
+    part, used = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
+    for batch in batches:
+        length = batch.column("length").to_numpy()
+        counts = np.bincount(length, minlength=capacity + 1)
+        order = np.argsort(length, kind="stable")
+        rank = np.empty(len(length), dtype=np.int64)
+        rank[order] = np.arange(len(length)) - (np.cumsum(counts) - counts)[length[order]]
+        yield (batch.append_column("_part", pa.array(np.full(len(length), part)))
+               .append_column("_number", pa.array(rank + used[length])))
+        used += counts
 
 
 def _write_starts(counts: DataFrame) -> str:
@@ -108,8 +105,22 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    schema = _with_longs(pieces, "sequence_id", "offset")
-    pieces = materialize(_numbered(pieces, capacity), "packing-pieces")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    return _placed(pieces.mapInArrow(lambda batches: _numbered(batches, capacity),
+                                     f"{fields}, _part long, _number long"), fields, capacity)
+
+
+def pack_documents(docs: DataFrame, vocabulary: bytes, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+    """``pack`` of the documents' ``token_pieces``, made and numbered in one pass over the texts."""
+    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: _numbered(_cut(batches, vocabulary, capacity, end_id), capacity),
+        f"{PIECES}, _part long, _number long")
+    return _placed(pieces, PIECES, capacity)
+
+
+def _placed(pieces: DataFrame, fields: str, capacity: int) -> DataFrame:
+    """Numbered pieces with their places; ``fields`` are those to return."""
+    pieces = materialize(pieces, "packing-pieces")
     parts = materialize(pieces.groupBy("_part", "length").count(), "packing-counts")
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for row in parts.groupBy("length").agg(F.sum("count").alias("n")).collect():  # a row per length
@@ -134,7 +145,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
                    .append_column("sequence_id", pa.array(sequences[at] + key - lows[at]))
                    .append_column("offset", pa.array(offsets[at])))
 
-    return pieces.mapInArrow(place, schema)
+    return pieces.mapInArrow(place, f"{fields}, sequence_id long, offset long")
 
 
 def _key(length, rank):

@@ -106,13 +106,11 @@ def add_quality(docs: DataFrame, model: BoostedTrees, name: str = "quality_score
     A null or empty text is scored from its zero statistics. An existing column of that name is
     replaced.
     """
-    docs = docs.drop(name)
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in byte_slices(batch, "text", SLICE_BYTES):
-                scores = model.score(text_statistics(part.column("text")))
-                yield part.append_column(name, pa.array(scores))
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(rate, f"{fields}, `{name}` double")
+    def rate(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        parts = [model.score(text_statistics(part.column("text")))
+                 for part in byte_slices(batch, "text", SLICE_BYTES)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
+
+    # Only the texts go to Python and only the scores come back.
+    return docs.withColumn(name, F.arrow_udf(rate, "double")("text"))

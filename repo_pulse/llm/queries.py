@@ -30,8 +30,7 @@ def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens; one row per piece."""
-    pieces = packing.token_pieces(_table(spark, base_dir, "documents"), read_vocabulary())
-    return packing.pack(pieces).select(
+    return packing.pack_documents(_table(spark, base_dir, "documents"), read_vocabulary()).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
