@@ -63,13 +63,15 @@ class TokenRollup:
         """Apply a batch once: ``counts`` inserts or revises documents (see ``count_tokens``),
         ``deleted`` (``doc_id, tokenizer``) removes them. Returns False if ``version`` is in.
 
-        Versions grow from commit to commit. Of rows that repeat a document and tokenizer the one
+        Versions grow from commit to commit; an older one is refused. Rows without a ``doc_id`` are one document. Of rows that repeat a document and tokenizer the one
         with most tokens counts; a document both counted and deleted stays. Deleting an unknown
         document has no effect.
         """
         folder = f"{self.root}/batch-{version:020d}"
         if self._exists(f"{folder}/_SUCCESS"):
             return False
+        if any(batch.rsplit("-", 1)[1] > f"{version:020d}" for batch in self._batches()):
+            raise ValueError(f"version {version} is older than the last commit")
         new = counts.groupBy("doc_id", "tokenizer").agg(
             F.max(F.struct("tokens", "source", "lang")).alias("new"))
         if deleted is not None:
@@ -77,7 +79,9 @@ class TokenRollup:
             new = new.join(gone, ["doc_id", "tokenizer"], "full")
         old = self._changes().where("state = 1 OR state = 0").groupBy("doc_id", "tokenizer").agg(
             F.max(F.struct("version", "state", "tokens", "source", "lang")).alias("old"))
-        both = new.join(old.where("old.state = 1"), ["doc_id", "tokenizer"], "left")
+        old = old.where("old.state = 1").withColumnsRenamed({"doc_id": "_doc", "tokenizer": "_tokenizer"})
+        both = new.join(old, F.col("doc_id").eqNullSafe(F.col("_doc"))
+                        & F.col("tokenizer").eqNullSafe(F.col("_tokenizer")), "left")
         row = lambda side, sign, state: F.struct(
             F.col(f"{side}.source").alias("source"), F.col(f"{side}.lang").alias("lang"),
             F.lit(sign).cast("long").alias("documents"),

@@ -29,12 +29,17 @@ PAGES = "page_id long, url string, payload binary, payload_bytes long, " \
         "payload_digest string, record_type string, refers_to long"
 
 
-def _record_id(page_id: int) -> str:
-    return f"<urn:uuid:{uuid.UUID(int=page_id % (1 << 64))}>"
+NO_PAGE = 1 << 64
 
 
-def _page_of(record_id: str) -> int:
+def _record_id(page_id: int | None) -> str:
+    return f"<urn:uuid:{uuid.UUID(int=NO_PAGE if page_id is None else page_id % (1 << 64))}>"
+
+
+def _page_of(record_id: str) -> int | None:
     number = uuid.UUID(record_id.strip("<>").removeprefix("urn:uuid:")).int
+    if number == NO_PAGE:
+        return None
     return number - (1 << 64) if number >= 1 << 63 else number
 
 
@@ -42,7 +47,7 @@ def _digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def encode_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def encode_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One record as a gzip member of its own."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n" \
            f"Content-Length: {len(payload)}\r\n\r\n".encode()
@@ -109,7 +114,8 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     Payloads are the html in UTF-8, a null one being empty. Those under ``least_bytes`` are
     always stored in full. Other columns are ignored. Rows that repeat a ``page_id`` with the
-    same payload are all written, as responses if they are the first of that payload.
+    same payload are all written, as responses if they are the first of that payload. A page without an id refers to one that has
+    one, if any.
     """
     folder = output_dir(pages.sparkSession, "warc")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
@@ -121,7 +127,7 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
         "warc-repeats")
     linked = pages.withColumn("same", large).join(firsts, "same", "left").select(
         "page_id", "url", "payload",
-        F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+        F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, uri, records, size = None, "", 0, 0

@@ -139,6 +139,14 @@ def test_small_payloads_can_be_stored_in_full(spark):
     assert {r.record_type for r in rows} == {"response"}
 
 
+def test_pages_without_an_id_are_archived(spark):
+    pages = spark.createDataFrame([(None, "u", "a"), (None, "v", "b"), (3, "w", "b")],
+                                  "page_id long, url string, html string")
+    rows = warc.read_archives(warc.write_archives(pages)).collect()
+    assert {(r.page_id, r.url, r.record_type, r.refers_to) for r in rows} == {
+        (None, "u", "response", None), (None, "v", "revisit", 3), (3, "w", "response", None)}
+
+
 def test_damaged_archives_are_refused():
     member = warc.encode_record(1, "u", b"payload", None)
     assert len(list(warc.read_records(io.BytesIO(member * 3)))) == 3
