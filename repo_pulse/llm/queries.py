@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repo_pulse.llm import (curve_search, line_dedup, mixing, near_dedup, packing, quality_classifier,
-                            secret_scan, token_files, token_rollup, warc, weak_rules)
+                            secret_scan, token_files, warc, weak_rules)
 from repo_pulse.llm.tokens import read_vocabulary
-from repo_pulse.sources import job_dir, table_path
+from repo_pulse.sources import table_path
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -86,11 +86,3 @@ def documents_without_shared_lines(spark: SparkSession, base_dir: str) -> DataFr
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, among all others."""
     return curve_search.nearest(_table(spark, base_dir, "embeddings"))
-
-
-def token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Token totals of all documents by source, language and tokenizer, from a new rollup."""
-    rollup = token_rollup.TokenRollup(spark, job_dir(spark, "token-rollup"))
-    rollup.commit(1, token_rollup.count_tokens(
-        _table(spark, base_dir, "documents"), read_vocabulary(), "word_bpe_49k"))
-    return rollup.totals()
