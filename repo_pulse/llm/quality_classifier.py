@@ -19,7 +19,7 @@ from repo_pulse.llm.boosted_trees import BoostedTrees, fit
 from repo_pulse.llm.shared import byte_slices
 
 TRAINING_ROWS = 50_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # Byte kinds that are counted: capitals, small letters, digits, symbols, marks, other bytes.
 KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789",
          b"#*$%&|<>@^~=+_{}[]\\/", b"!?", b".,;:", bytes(range(128, 256))]

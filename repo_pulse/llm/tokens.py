@@ -2,7 +2,7 @@
 
 Vocabularies that drop white space encode each word on its own. For those, a batch is cut
 into words, each distinct word is encoded once, and the ids are gathered back into texts;
-frequent words are remembered between batches. Other vocabularies encode text by text.
+words that a batch repeats are remembered for later ones. Other vocabularies encode text by text.
 """
 
 from __future__ import annotations
@@ -80,15 +80,16 @@ class TextEncoder:
             return _joined(self._encode_all(texts.to_pylist()))
         lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         words = lists.flatten().dictionary_encode()
-        ids, starts = self._words(words.dictionary.to_pylist())
         which = words.indices.to_numpy()
+        repeated = np.bincount(which, minlength=len(words.dictionary)) > 1
+        ids, starts = self._words(words.dictionary.to_pylist(), repeated)
         lengths = np.diff(starts)[which]
         ends = np.concatenate(([0], np.cumsum(lengths)))
         shift = np.repeat(starts[which] - ends[:-1], lengths)
         bounds = lists.offsets.to_numpy()
         return ids[shift + np.arange(ends[-1])], ends[bounds - bounds[0]]
 
-    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _words(self, words: list[str], repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self.any_case:
             words = [w.lower() if w.isascii() else w for w in words]
         known = self.known
@@ -97,7 +98,10 @@ class TextEncoder:
         parts = [known[w] if w in known else fresh[w] for w in words]
         room = REMEMBERED_WORDS - len(known)
         if room > 0:
-            known.update([(w, v) for w, v in fresh.items() if len(w) <= REMEMBERED_LENGTH][:room])
+            # Most words of a large corpus are rare; remembering them would fill the worker's memory.
+            often = {words[i] for i in np.flatnonzero(repeated)}
+            known.update([(w, v) for w, v in fresh.items()
+                          if w in often and len(w) <= REMEMBERED_LENGTH][:room])
         return _joined(parts)
 
 

@@ -50,6 +50,16 @@ def test_a_vocabulary_that_keeps_spaces_is_encoded_text_by_text():
     assert ids.tolist() == Tokenizer.from_file(path).encode("a b  c", add_special_tokens=False).ids
 
 
+def test_only_repeated_words_are_remembered():
+    encoder = tokens.TextEncoder(tokens.read_vocabulary())
+    plain = Tokenizer.from_file(tokens.default_vocabulary())
+    text = "common " * 3 + " ".join(f"rare{i}word" for i in range(500))
+    for _ in range(2):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert set(encoder.known) == {"common"}
+
+
 def test_token_files_hold_all_documents_in_order(docs):
     manifest = token_files.write_token_files(docs, tokens.read_vocabulary(), keep=("source",))
     rows = sorted(tuple(r) for r in token_files.read_token_digests(manifest).collect())
